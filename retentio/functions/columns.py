@@ -33,7 +33,7 @@ def strict_date(c: str | Column) -> Column:
     """A text that is a valid calendar date written yyyy-MM-dd becomes that date, anything else null."""
     c = col(c)
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd"))).cast("date")
+                  F.try_to_date(c, "yyyy-MM-dd")).cast("date")
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -39,3 +39,15 @@ def default_buckets(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def materialize(df):
+    """Cuts a long lineage that is read several times.
+
+    Uses a reliable checkpoint into the cluster's checkpoint folder, so a lost
+    executor never forces the upstream stages to run again.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)
