@@ -35,6 +35,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "holdout_scorecard": evaluation.holdout_scorecard,
 }
 
+# RFC 4180 style: header row, fields quoted with '"', a quote inside doubled; a null is
+# written as \N so that it stays apart from empty text.
+_CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "\\N"}
+
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
@@ -92,9 +96,9 @@ def write_report(df: DataFrame, path: str, rel_tol: float = 1e-12) -> tuple[int,
     spark = df.sparkSession
     kept = materialize(df)
     flat, read_schema = _flat_text(kept)
-    flat.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    back = _restore(spark.read.schema(read_schema).option("header", True)
-                    .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path),
+    (flat.write.mode("overwrite").options(**_CSV).csv(path))
+    back = _restore(spark.read.schema(read_schema).options(**_CSV)
+                    .option("multiLine", True).option("mode", "FAILFAST").csv(path),
                     kept.schema)
     return kept.count(), len(kept.columns), _same_rows(kept, back, rel_tol)
 
