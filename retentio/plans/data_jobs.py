@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retentio import spec
 from retentio.operators import approx, features, history, profile, quality
 from retentio.plans import model_table as mt
-from retentio.session import job_folder
+from retentio.session import job_folder, materialize
 from retentio.sources import ingest, tables
 
 
@@ -21,7 +21,7 @@ from retentio.sources import ingest, tables
 
 def ingest_client_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, de-duplicated customers; writes the table, the quarantine and the report."""
-    result = ingest.ingest_client(tables.read_client_raw(spark, source_dir))
+    result = ingest.ingest_client(tables.read_client_raw(spark, source_dir), materialize)
     out = job_folder(spark, source_dir, "ingest_client_data")
     ingest.write_ingested(result, out)
     return spark.read.parquet(f"{out}/clean").select(*[n for n, _ in spec.CLIENT_RAW_COLUMNS])
@@ -29,7 +29,7 @@ def ingest_client_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_price_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, de-duplicated price rows; writes the table, the quarantine and the report."""
-    result = ingest.ingest_price(tables.read_price_raw(spark, source_dir))
+    result = ingest.ingest_price(tables.read_price_raw(spark, source_dir), materialize)
     out = job_folder(spark, source_dir, "ingest_price_data")
     ingest.write_ingested(result, out)
     return spark.read.parquet(f"{out}/clean").select(*[n for n, _ in spec.PRICE_RAW_COLUMNS])

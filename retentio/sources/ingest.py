@@ -15,7 +15,7 @@ holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +57,20 @@ def type_price(raw: DataFrame) -> DataFrame:
     return type_columns(raw, spec.PRICE_RAW_COLUMNS, ["price_date"])
 
 
-def collapse_versions(typed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def collapse_versions(typed: DataFrame, keys: Sequence[str],
+                      keep: Callable[[DataFrame], DataFrame] = _as_is
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Splits typed rows into single-version keys and conflicting keys.
 
     Returns ``(clean, conflicting_keys, counts)`` where ``clean`` holds one row per
     key whose rows are all equal, and ``counts`` is a one-row table with
-    ``total_rows``, ``distinct_rows`` and ``distinct_keys``.
+    ``total_rows``, ``distinct_rows`` and ``distinct_keys``. ``keep`` is applied to
+    the per-key aggregate that all three read, so a job writing all three can
+    checkpoint it once instead of aggregating three times.
     """
     cols = typed.columns
     distinct_rows = typed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -70,6 +78,7 @@ def collapse_versions(typed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
                .agg(F.count(F.lit(1)).alias("_versions"),
                     F.sum("_copies").alias("_rows"),
                     F.first(F.struct(*[c for c in cols if c not in keys])).alias("_row")))
+    per_key = keep(per_key)
     clean = (per_key.filter(F.col("_versions") == 1)
              .select(*keys, "_row.*")
              .select(*cols))
@@ -95,18 +104,18 @@ def _report(table: str, counts: DataFrame, quarantined: DataFrame) -> DataFrame:
     return c.unionByName(q)
 
 
-def ingest_client(raw: DataFrame) -> Ingested:
+def ingest_client(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = _as_is) -> Ingested:
     typed = type_client(raw)
-    clean, conflicting, counts = collapse_versions(typed, [spec.ID])
+    clean, conflicting, counts = collapse_versions(typed, [spec.ID], keep)
     quarantine = (typed.join(conflicting, [spec.ID], "left_semi")
                   .withColumn("reason", F.lit("conflicting versions")))
     return Ingested(clean, quarantine, _report("client_data", counts, quarantine))
 
 
-def ingest_price(raw: DataFrame) -> Ingested:
+def ingest_price(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = _as_is) -> Ingested:
     typed = type_price(raw)
     dated = typed.filter(F.col("price_date").isNotNull())
-    clean, conflicting, counts = collapse_versions(dated, ["id", "price_date"])
+    clean, conflicting, counts = collapse_versions(dated, ["id", "price_date"], keep)
     quarantine = (typed.filter(F.col("price_date").isNull())
                   .withColumn("reason", F.lit("no valid date"))
                   .unionByName(dated.join(conflicting, ["id", "price_date"], "left_semi")
