@@ -20,6 +20,10 @@ def statement(name: str) -> str:
     if text.startswith(PRELUDE_MARK):
         prelude = (SQL_DIR / "_ingest.sql").read_text(encoding="utf-8").rstrip().rstrip(",")
         body = text[len(PRELUDE_MARK):].lstrip()
+        lines = body.splitlines()
+        while lines and lines[0].lstrip().startswith("--"):
+            lines.pop(0)
+        body = "\n".join(lines).lstrip()
         if body.upper().startswith("WITH "):
             body = ",\n" + body[5:]
         else:
