@@ -1,4 +1,5 @@
--- Ingested customers: strictly typed, exact repeats once, ids with differing versions left out.
+-- Ingested customers and prices: strictly typed, exact repeats once, keys with differing
+-- versions left out, undated prices left out.
 WITH typed_clients AS (
     SELECT
         CAST(id AS VARCHAR) AS id,
@@ -52,4 +53,28 @@ WITH typed_clients AS (
 ), clean_clients AS (
     SELECT * FROM client_versions
     WHERE id IN (SELECT id FROM client_versions GROUP BY id HAVING count(*) = 1)
+), typed_prices AS (
+    SELECT
+        CAST(id AS VARCHAR) AS id,
+        CASE WHEN regexp_full_match(price_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(price_date, '%Y-%m-%d') AS DATE) END AS price_date,
+        CASE WHEN isnan(CAST(price_off_peak_var AS DOUBLE)) OR isinf(CAST(price_off_peak_var AS DOUBLE)) THEN NULL
+             ELSE CAST(price_off_peak_var AS DOUBLE) END AS price_off_peak_var,
+        CASE WHEN isnan(CAST(price_peak_var AS DOUBLE)) OR isinf(CAST(price_peak_var AS DOUBLE)) THEN NULL
+             ELSE CAST(price_peak_var AS DOUBLE) END AS price_peak_var,
+        CASE WHEN isnan(CAST(price_mid_peak_var AS DOUBLE)) OR isinf(CAST(price_mid_peak_var AS DOUBLE)) THEN NULL
+             ELSE CAST(price_mid_peak_var AS DOUBLE) END AS price_mid_peak_var,
+        CASE WHEN isnan(CAST(price_off_peak_fix AS DOUBLE)) OR isinf(CAST(price_off_peak_fix AS DOUBLE)) THEN NULL
+             ELSE CAST(price_off_peak_fix AS DOUBLE) END AS price_off_peak_fix,
+        CASE WHEN isnan(CAST(price_peak_fix AS DOUBLE)) OR isinf(CAST(price_peak_fix AS DOUBLE)) THEN NULL
+             ELSE CAST(price_peak_fix AS DOUBLE) END AS price_peak_fix,
+        CASE WHEN isnan(CAST(price_mid_peak_fix AS DOUBLE)) OR isinf(CAST(price_mid_peak_fix AS DOUBLE)) THEN NULL
+             ELSE CAST(price_mid_peak_fix AS DOUBLE) END AS price_mid_peak_fix
+    FROM price_data
+), price_versions AS (
+    SELECT DISTINCT * FROM typed_prices WHERE price_date IS NOT NULL
+), clean_prices AS (
+    SELECT v.* FROM price_versions v
+    JOIN (SELECT id, price_date FROM price_versions GROUP BY id, price_date HAVING count(*) = 1) k
+      ON v.id = k.id AND v.price_date = k.price_date
 ),
