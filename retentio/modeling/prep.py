@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from retentio import spec
 from retentio.operators.ordering import exact_quantiles
+from retentio.session import broadcast_if_small
 
 MISSING = "MISSING"
 
@@ -201,7 +202,6 @@ def one_hot_long(rows: DataFrame, train: DataFrame,
             .unpivot([spec.ID], list(columns), "feature", "value")
 
     cats = long(train).select("feature", F.col("value").alias("category")).distinct()
-    # Categories of three code columns: a small table.
-    j = long(rows).join(F.broadcast(cats), "feature", "inner")
+    j = long(rows).join(broadcast_if_small(cats), "feature", "inner")
     return j.select(spec.ID, "feature", "category",
                     (F.col("value") == F.col("category")).cast("double").alias("indicator"))
