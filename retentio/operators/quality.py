@@ -273,3 +273,102 @@ def same_population(scores: DataFrame, model: str = "model", key: str = spec.ID,
     extra = (F.col("_total") - F.coalesce(F.col("_matched"), F.lit(0))).cast("long")
     return out.select(F.col(model).alias("model"), missing.alias("missing_rows"),
                       extra.alias("extra_rows"), ((missing == 0) & (extra == 0)).alias("same"))
+
+
+def split_integrity(table: DataFrame, expected_ids: DataFrame, numeric: Sequence[str] = (),
+                    key: str = spec.ID, split: str = spec.SPLIT) -> DataFrame:
+    """One-row report on a table split into train and test.
+
+    Counts rows per split, rows whose split is neither train nor test, surplus rows
+    per id, ids found in both splits, expected ids the table lost, ids it holds
+    that were not expected, and infinite cells over ``numeric``. ``valid`` is true
+    when every count of a fault is zero and the table is not empty.
+
+    The table is first reduced to one row per id with a partially aggregated
+    ``groupBy`` (a hot id costs one row after the map side), then a single full
+    join against the expected ids settles lost and surplus ids.
+    """
+    s = F.col(split)
+    inf_cells = [F.count_if(F.col(c).isin(float("inf"), float("-inf"))) for c in numeric]
+    per_id = table.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(s == "train").alias("_train"),
+        F.count_if(s == "test").alias("_test"),
+        F.count_if(s.isNull() | ~s.isin("train", "test")).alias("_bad"),
+        (sum(inf_cells[1:], inf_cells[0]) if inf_cells else F.lit(0)).alias("_inf"))
+    expected = expected_ids.select(key).distinct().withColumn("_expected", F.lit(True))
+    j = per_id.join(expected, key, "full")
+    report = j.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_train"), F.lit(0)).cast("long").alias("train_rows"),
+        F.coalesce(F.sum("_test"), F.lit(0)).cast("long").alias("test_rows"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("long").alias("bad_split_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.count_if((F.col("_train") > 0) & (F.col("_test") > 0)).cast("long")
+        .alias("ids_in_both_splits"),
+        F.count_if(F.col("_n").isNull()).cast("long").alias("missing_ids"),
+        F.count_if(F.col("_expected").isNull()).cast("long").alias("unexpected_ids"),
+        F.coalesce(F.sum("_inf"), F.lit(0)).cast("long").alias("infinite_cells"))
+    faults = ["bad_split_rows", "duplicate_rows", "ids_in_both_splits", "missing_ids",
+              "unexpected_ids", "infinite_cells"]
+    ok = F.col("rows") > 0
+    for c in faults:
+        ok = ok & (F.col(c) == 0)
+    return report.withColumn("valid", ok)
+
+
+def stage_reconciliation_report(before: DataFrame, after: DataFrame, key: str = spec.ID,
+                                label: str = spec.LABEL) -> DataFrame:
+    """``stage_reconciliation`` plus the ids both stages share and a ``consistent`` flag."""
+    b = before.select(key, F.col(label).alias("_lb"), F.lit(True).alias("_b"))
+    a = after.select(key, F.col(label).alias("_la"), F.lit(True).alias("_a"))
+    j = b.join(a, key, "full")
+    out = j.agg(F.count_if(F.col("_b")).cast("long").alias("before_rows"),
+                F.count_if(F.col("_a")).cast("long").alias("after_rows"),
+                F.count_if(F.col("_a") & F.col("_b")).cast("long").alias("matched_ids"),
+                F.count_if(F.col("_a").isNull()).cast("long").alias("missing_ids"),
+                F.count_if(F.col("_b").isNull()).cast("long").alias("extra_ids"),
+                F.count_if(F.col("_a") & F.col("_b") & ~F.col("_la").eqNullSafe(F.col("_lb")))
+                .cast("long").alias("label_mismatches"))
+    return out.withColumn("consistent", (F.col("missing_ids") == 0) & (F.col("extra_ids") == 0)
+                          & (F.col("label_mismatches") == 0))
+
+
+def training_contract(train: DataFrame, features: Sequence[str],
+                      banned: Sequence[str] = tuple(spec.PRICE_EXPERIMENT_FEATURES),
+                      required: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES),
+                      key: str = spec.ID, label: str = spec.LABEL) -> DataFrame:
+    """Every violation of the training input contract, as one row, instead of an
+    exception on the first.
+
+    Checks: the input is not empty, ids are unique and present, the label is 0 or 1
+    with both classes present, the feature columns (all columns but id, label and
+    split) are exactly ``features``, none is ``banned``, and every ``required``
+    feature is there. The schema part is decided from column names alone; the data
+    part is one aggregate over the table.
+    """
+    present = [c for c in train.columns if c not in (key, label, spec.SPLIT)]
+    missing = [c for c in features if c not in present]
+    extra = [c for c in present if c not in features]
+    banned_found = [c for c in present if c in banned]
+    missing_required = [c for c in required if c not in present]
+    y = F.col(label).cast("double")
+    stats = train.agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        (F.count(F.lit(1)) - F.count_distinct(key)).cast("long").alias("duplicate_ids"),
+        F.count_if(F.col(key).isNull()).cast("long").alias("null_ids"),
+        F.count_if(y.isNull() | ~y.isin(0.0, 1.0)).cast("long").alias("bad_labels"),
+        F.count_if(y == 1.0).cast("long").alias("positives"),
+        F.count_if(y == 0.0).cast("long").alias("negatives"))
+    out = stats.select("*", *[_names(v).alias(n) for n, v in (
+        ("missing_features", missing), ("extra_features", extra),
+        ("banned_features", banned_found), ("missing_required", missing_required))])
+    ok = ((F.col("rows") > 0) & (F.col("duplicate_ids") == 0) & (F.col("null_ids") == 0)
+          & (F.col("bad_labels") == 0) & (F.col("positives") > 0) & (F.col("negatives") > 0)
+          & (F.size("missing_features") == 0) & (F.size("extra_features") == 0)
+          & (F.size("banned_features") == 0) & (F.size("missing_required") == 0))
+    return out.withColumn("valid", ok)
+
+
+def _names(values: Sequence[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")

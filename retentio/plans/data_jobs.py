@@ -129,6 +129,29 @@ def split_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return mt.split_price_history(spark, source_dir)
 
 
+def split_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks the contract-date table's train/test split against the customers that
+    should reach it: every cleaned customer with price history before R."""
+    clients = ingest.clean_clients(spark, source_dir)
+    prices = ingest.clean_prices(spark, source_dir)
+    expected = clients.select(spec.ID).join(
+        quality.missing_history(clients, prices).select(spec.ID), spec.ID, "left_anti")
+    table = mt.contract_date_model_table(spark, source_dir)
+    return quality.split_integrity(table, expected, spec.NUMERIC_FEATURES)
+
+
+def stage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The baseline table and the contract-date table built on it hold the same
+    customers with the same labels."""
+    return quality.stage_reconciliation_report(mt.baseline_model_table(spark, source_dir),
+                                               mt.contract_date_model_table(spark, source_dir))
+
+
+def training_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every violation of the training input contract on the train split."""
+    return quality.training_contract(mt.train_rows(spark, source_dir), spec.MODEL_FEATURES)
+
+
 # ------------------------------------------------------------------ overview and profiles
 
 def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
