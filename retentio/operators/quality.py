@@ -355,7 +355,7 @@ def training_contract(train: DataFrame, features: Sequence[str],
     y = F.col(label).cast("double")
     stats = train.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(key)).cast("long").alias("duplicate_ids"),
+        (F.count(key) - F.count_distinct(key)).cast("long").alias("duplicate_ids"),
         F.count_if(F.col(key).isNull()).cast("long").alias("null_ids"),
         F.count_if(y.isNull() | ~y.isin(0.0, 1.0)).cast("long").alias("bad_labels"),
         F.count_if(y == 1.0).cast("long").alias("positives"),
