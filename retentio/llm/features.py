@@ -27,16 +27,26 @@ def _kinds(hashes: np.ndarray) -> int:
     return len(ordered) and int((ordered[1:] != ordered[:-1]).sum()) + 1
 
 
-def statistics(texts: Texts) -> np.ndarray:
-    """A row of ``STATISTICS`` for each text: shares and logarithms, 0 for a text without words."""
-    words, hashes = np.diff(texts.first), texts.words()
+SURFACE = 8  #: the first of the statistics, which need no work for single texts
+
+
+def surface(texts: Texts) -> np.ndarray:
+    """The first ``SURFACE`` statistics of each text."""
+    words = np.diff(texts.first)
     size, solid = np.maximum(words, 1), np.zeros(len(words))
     np.add.at(solid, np.repeat(np.arange(len(words)), words), texts.end - texts.start)
-    out = np.zeros((len(words), len(STATISTICS)))
+    out = np.zeros((len(words), SURFACE))
     out[:, 0], out[:, 1] = np.log1p(words), solid / size
     for k, members in enumerate(_GROUPS):
         before = np.concatenate([[0], np.cumsum(members[texts.data])])
         out[:, 2 + k] = np.diff(before[texts.offsets]) / np.maximum(solid, 1)
+    return out
+
+
+def statistics(texts: Texts) -> np.ndarray:
+    """A row of ``STATISTICS`` for each text: shares and logarithms, 0 for a text without words."""
+    hashes = texts.words()
+    out = np.hstack([surface(texts), np.zeros((len(texts.first) - 1, len(STATISTICS) - SURFACE))])
     breaks = np.flatnonzero(texts.data == 10)
     triples = Runs(hashes)
     for i, (a, b) in enumerate(zip(texts.first[:-1], texts.first[1:], strict=True)):
@@ -47,7 +57,7 @@ def statistics(texts: Texts) -> np.ndarray:
         lines = triples.hash(cuts[:-1], cuts[1:])
         w = hashes[a:b]
         three = triples.hash(np.arange(a, max(a, b - 2)), np.arange(a, max(a, b - 2)) + 3)
-        out[i, 8:] = (np.log1p((b - a) / len(lines)), 1 - _kinds(lines) / len(lines), _kinds(w) / (b - a) ** 0.8,
+        out[i, SURFACE:] = (np.log1p((b - a) / len(lines)), 1 - _kinds(lines) / len(lines), _kinds(w) / (b - a) ** 0.8,
                       (w[1:] == w[:-1]).sum() / (b - a), 1 - _kinds(three) / max(len(three), 1),
                       (texts.end[a:b] - texts.start[a:b] <= 3).sum() / (b - a))
     return out
