@@ -9,6 +9,7 @@ places by their rank among the pieces of the same length.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -120,25 +121,21 @@ def _pieces(ranks_path: str):
     return run
 
 
-def _exact(gap: int, left: np.ndarray) -> list[int] | None:
-    """One, two or three lengths with pieces left that add up to ``gap``."""
-    if gap == 0 or left[gap] > 0:
-        return [gap] if gap else []
-
-    def pair(total: int) -> list[int] | None:
-        small = np.arange(1, total // 2 + 1)
-        good = small[(left[small] > 0) & (left[total - small] > (small * 2 == total))]
-        return [int(total - good[0]), int(good[0])] if len(good) else None
-
-    found = pair(gap)
-    if found is None:
-        for third in np.flatnonzero(left[:gap // 3 + 1]):
-            left[third] -= 1
-            two = pair(gap - int(third))
-            left[third] += 1
-            if two:
-                return [*two, int(third)]
-    return found
+def _exact(gap: int, left: np.ndarray, size: int) -> list[int] | None:
+    """``size`` lengths, up to three, with pieces left that add up to ``gap``."""
+    if size < 2:
+        return [gap] * size if (left[gap] > 0 if size else gap == 0) else None
+    if size == 2:
+        small = np.arange(1, gap // 2 + 1)
+        good = small[(left[small] > 0) & (left[gap - small] > (small * 2 == gap))]
+        return [int(gap - good[0]), int(good[0])] if len(good) else None
+    for third in np.flatnonzero(left[:gap // 3 + 1]):
+        left[third] -= 1
+        two = _exact(gap - int(third), left, 2)
+        left[third] += 1
+        if two:
+            return [*two, int(third)]
+    return None
 
 
 def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
@@ -148,10 +145,10 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
     its pieces last, so the plan grows with the number of lengths, not of pieces.
     """
     capacity, left, fillings = len(counts) - 1, counts.copy(), []
-    for length in range(capacity, 0, -1):
+    for size, length in itertools.product(range(4), range(capacity, capacity // 2, -1)):
         while left[length]:
             left[length] -= 1
-            others = _exact(capacity - length, left)
+            others = _exact(capacity - length, left, size)
             left[length] += 1
             if others is None:
                 break
