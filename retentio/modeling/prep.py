@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from retentio import spec
 from retentio.operators.ordering import exact_quantiles
-from retentio.session import broadcast_if_small
 
 MISSING = "MISSING"
 
@@ -89,14 +88,10 @@ class NumericPrepModel:
 
 
 def fold_medians(train: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
-    """Medians (one-pass quantile summaries, rank error 1e-4) and null flags of a training
-    fold, from a single aggregate."""
-    aggs = []
-    for c in columns:
-        aggs += [F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(f"m_{c}"),
-                 F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
-    row = train.agg(*aggs).first()
-    return ({c: row[f"m_{c}"] for c in columns}, {c: bool(row[f"n_{c}"]) for c in columns})
+    """Exact medians and null flags of a training fold."""
+    rows = {r["feature"]: r for r in training_medians(train, columns).collect()}  # a row per feature
+    return ({c: rows[c]["median"] if c in rows else None for c in columns},
+            {c: c in rows and rows[c]["had_nulls"] for c in columns})
 
 
 def fit_numeric_prep(train: DataFrame, columns: Sequence[str], scale: bool) -> NumericPrepModel:
@@ -147,11 +142,11 @@ def build_pipeline(numeric: Sequence[str], categorical: Sequence[str], classifie
                    scale: bool) -> tuple[Pipeline, NumericPrep]:
     prep = NumericPrep(numeric, scale)
     fill = categorical_fill(categorical)
+    # Unseen categories get an index after all others, whose column dropLast takes away.
     indexers = [StringIndexer(inputCol=c + "__cat", outputCol=c + "__idx", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in categorical]
     encoder = OneHotEncoder(inputCols=[c + "__idx" for c in categorical],
-                            outputCols=[c + "__ohe" for c in categorical], dropLast=True,
-                            handleInvalid="keep")
+                            outputCols=[c + "__ohe" for c in categorical], dropLast=True)
     return Pipeline(stages=[prep, fill, *indexers, encoder]), prep
 
 
@@ -202,6 +197,6 @@ def one_hot_long(rows: DataFrame, train: DataFrame,
             .unpivot([spec.ID], list(columns), "feature", "value")
 
     cats = long(train).select("feature", F.col("value").alias("category")).distinct()
-    j = long(rows).join(broadcast_if_small(cats), "feature", "inner")
+    j = long(rows).join(cats, "feature", "inner")
     return j.select(spec.ID, "feature", "category",
                     (F.col("value") == F.col("category")).cast("double").alias("indicator"))

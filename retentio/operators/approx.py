@@ -42,8 +42,8 @@ def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     """Per group: the exact non-null count and approximate quantiles of ``value``."""
     names = list(probs)
     qs = F.percentile_approx(F.col(value), [probs[n] for n in names], ACCURACY)
-    out = df.filter(F.col(value).isNotNull()).groupBy(*groups).agg(
-        F.count(F.lit(1)).cast("long").alias(count_name), qs.alias("_q"))
+    out = df.groupBy(*groups).agg(
+        F.count(value).cast("long").alias(count_name), qs.alias("_q"))
     return out.select(*groups, count_name,
                       *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 

@@ -27,16 +27,15 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = ("model",), score: s
     """One row per (groups, distinct score): threshold, m, p, c, tp and the group totals
     n_all (rows) and n_pos (positives)."""
     g = list(groups)
+    if not g:  # one group of all rows, so that totals are joined and not gathered in a window
+        whole = scores.withColumn("_all", F.lit(0))
+        return curve_points(whole, ["_all"], score, label).drop("_all")
     grouped = scores.groupBy(*g, F.col(score).alias("threshold")).agg(
         F.count(F.lit(1)).alias("m"), F.sum(F.col(label).cast("long")).alias("p"))
     cum = running_sums(grouped, g, ["threshold"], ["m", "p"], descending=True)
-    if g:
-        totals = grouped.groupBy(*g).agg(F.sum("m").alias("n_all"), F.sum("p").alias("n_pos"))
-        # One totals row per group; groups are models and folds.
-        cum = cum.join(F.broadcast(totals), g, "inner")
-    else:
-        w = Window.partitionBy()
-        cum = cum.withColumn("n_all", F.sum("m").over(w)).withColumn("n_pos", F.sum("p").over(w))
+    totals = grouped.groupBy(*g).agg(F.sum("m").alias("n_all"), F.sum("p").alias("n_pos"))
+    # One totals row per group; groups are models and folds.
+    cum = cum.join(F.broadcast(totals), g, "inner")
     return cum.select(*g, "threshold", "m", "p", F.col("cum_m").alias("c"),
                       F.col("cum_p").alias("tp"), "n_all", "n_pos")
 
@@ -246,6 +245,12 @@ def confusion_matrix(holdout: DataFrame, threshold: float, score: str = "predict
     return row.select(F.explode(arr).alias("r")).select("r.*")
 
 
+def rows_in_percent(n: int, pct: Column) -> Column:
+    """ceil(n pct / 100) in whole numbers, for any number of rows."""
+    rows = F.lit(n).cast("long") * pct + 99
+    return ((rows - rows % 100) / 100).cast("long")
+
+
 def _pct_range(spark: SparkSession) -> DataFrame:
     return spark.range(1, 101).select(F.col("id").cast("int").alias("pct"))
 
@@ -269,7 +274,7 @@ def capture_curve(holdout: DataFrame, score: str = "predicted_probability",
     pcts = _pct_range(spark).join(first, "pct", "left").fillna(0, ["_new"])
     captured = F.sum("_new").over(w)
     return pcts.select(
-        "pct", F.expr(f"({n} * pct + 99) div 100").cast("long").alias("rows_taken"),
+        "pct", rows_in_percent(n, F.col("pct")).alias("rows_taken"),
         captured.cast("long").alias("captured"),
         F.when(total == 0, F.lit(0.0)).otherwise(captured / total).alias("capture_rate"))
 
@@ -301,8 +306,7 @@ def _thin(points: DataFrame, groups: Sequence[str], max_points: int) -> DataFram
     sizes = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_N"))
     i = F.explode(F.sequence(F.lit(0), F.lit(max_points - 1)))
     keep = (sizes.filter(F.col("_N") > max_points).select(*g, "_N", i.alias("_i"))
-            .select(*g, F.floor(F.col("_i") * (F.col("_N") - 1) / F.lit(max_points - 1))
-                    .cast("long").alias("point_index")).distinct())
+            .select(*g, F.expr(f"(_i * (_N - 1)) div {max_points - 1}").alias("point_index")).distinct())
     small = sizes.filter(F.col("_N") <= max_points).select(*g)
     return (points.join(small, g, "left_semi")
             .unionByName(points.join(keep, [*g, "point_index"], "left_semi")))

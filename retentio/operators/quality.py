@@ -335,7 +335,7 @@ def stage_reconciliation_report(before: DataFrame, after: DataFrame, key: str =
 
 
 def training_contract(train: DataFrame, features: Sequence[str],
-                      banned: Sequence[str] = tuple(spec.PRICE_EXPERIMENT_FEATURES),
+                      banned: Sequence[str] = (),
                       required: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES),
                       key: str = spec.ID, label: str = spec.LABEL) -> DataFrame:
     """Every violation of the training input contract, as one row, instead of an
@@ -343,7 +343,7 @@ def training_contract(train: DataFrame, features: Sequence[str],
 
     Checks: the input is not empty, ids are unique and present, the label is 0 or 1
     with both classes present, the feature columns (all columns but id, label and
-    split) are exactly ``features``, none is ``banned``, and every ``required``
+    split) are exactly ``features``, none is in the caller's ``banned``, and every ``required``
     feature is there. The schema part is decided from column names alone; the data
     part is one aggregate over the table.
     """

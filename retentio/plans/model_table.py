@@ -13,7 +13,7 @@ step is deterministic (the split is a seeded hash rank).
 
 from __future__ import annotations
 
-import os
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,16 +61,14 @@ def attach_contract_dates(baseline: DataFrame, clients: DataFrame,
     return base.join(dates, spec.ID, "left").select(*CONTRACT_DATE_COLUMNS)
 
 
-def _source_signature(source_dir: str) -> tuple:
-    sig = []
-    for name in ("client_data", "price_data"):
-        path = tables.table_path(source_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+def _source_signature(spark: SparkSession, source_dir: str) -> tuple:
+    """Changes whenever a raw table does; read by Spark, so any store will do."""
+    files = [spark.read.parquet(tables.table_path(source_dir, name)).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("changed")).distinct()
+        for name in ("client_data", "price_data")]
+    return tuple(files[0].unionByName(files[1]).agg(
+        F.count("*"), F.sum("size"), F.max("changed").cast("double")).first())
 
 
 _BUILT: dict[tuple, str] = {}
@@ -93,6 +91,11 @@ def check_split_integrity(table: DataFrame) -> dict:
     return result
 
 
+def _timeframe_name(tf: spec.Timeframe) -> str:
+    """A folder name for one timeframe, so that tables of several can stand side by side."""
+    return hashlib.sha1(repr(tf).encode()).hexdigest()[:12]
+
+
 def baseline_model_table(spark: SparkSession, source_dir: str,
                          tf: spec.Timeframe = spec.DEFAULT_TIMEFRAME) -> DataFrame:
     """Builds, checks and writes the baseline table; returns it read back.
@@ -100,8 +103,8 @@ def baseline_model_table(spark: SparkSession, source_dir: str,
     Side outputs next to it: customers without history before R, and the
     gross-versus-net margin closeness share on train.
     """
-    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, _source_signature(source_dir))
-    out = job_folder(spark, source_dir, "baseline_model_table")
+    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, _source_signature(spark, source_dir))
+    out = job_folder(spark, source_dir, f"baseline_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], BASELINE_COLUMNS)
     clients = ingest.clean_clients(spark, source_dir)
@@ -124,8 +127,8 @@ def contract_date_model_table(spark: SparkSession, source_dir: str,
     """Builds the 37-feature table on top of the baseline table, checks it, writes it
     partitioned by split and returns it read back."""
     key = (spark.sparkContext.applicationId, source_dir, "contract_date", tf,
-           _source_signature(source_dir))
-    out = job_folder(spark, source_dir, "contract_date_model_table")
+           _source_signature(spark, source_dir))
+    out = job_folder(spark, source_dir, f"contract_date_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], CONTRACT_DATE_COLUMNS)
     baseline = baseline_model_table(spark, source_dir, tf)

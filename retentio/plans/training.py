@@ -212,7 +212,9 @@ def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     cutoff = evaluation.top10_cutoff(holdout)
     pts = metrics.curve_points(holdout, [], "predicted_probability")
     areas = metrics.ranking_areas(pts.withColumn("_k", F.lit(0)), ["_k"]).first()
-    family = FAMILIES.get(champ.model, BOOSTED_DEEP)
+    if champ.model not in FAMILIES:
+        raise ValueError(f"no model family is called {champ.model}; known are {sorted(FAMILIES)}")
+    family = FAMILIES[champ.model]
     trained = run_family(spark, source_dir, family)
     out = job_folder(spark, source_dir, "bundle")
     PipelineModel.load(f"{trained['out']}/model").write().overwrite().save(f"{out}/model")
@@ -308,13 +310,15 @@ def explain_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     elif clf.__class__.__name__ == "LogisticRegressionModel":
         contrib = explain.explain_linear(assembled, clf.coefficients.toArray().tolist(),
                                          clf.intercept, slots)
-    else:
-        raise NotImplementedError(f"no additive log-odds explanation for {clf.__class__.__name__}")
+    else:  # a random forest: its trees vote with chances, all with the same weight
+        stage = explain.classifier_dir(f"{bundle['path']}/model", bundle["model"])
+        trees = explain.tree_arrays(spark, stage, shares=True)
+        contrib = explain.explain_trees(assembled, [t | {"weight": 1 / len(trees)} for t in trees], slots, 1.0, chances=True)
     return explain.rank_contributions(contrib)
 
 
 def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> DataFrame:
-    """Re-scores test customers with each of the top numeric features moved to its training
+    """Re-scores all customers with each of the top numeric features moved to its training
     quartiles (inside the observed range), others held; gives the score change and the
     risk-group move."""
     bundle = load_bundle(spark, publish_bundle(spark, source_dir)["path"])
@@ -333,7 +337,7 @@ def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> Dat
         for name in ("q1", "q3"):
             v = min(max(r[name], r["lo"]), r["hi"])
             settings.append((r["feature"], f"set to {name}", float(v)))
-    rows = table.filter(F.col(spec.SPLIT) == "test").drop(spec.SPLIT, spec.LABEL)
+    rows = table.drop(spec.SPLIT, spec.LABEL)
     base = score_with_bundle(rows, bundle).withColumnRenamed("score", "base_score")
     arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(s).alias("scenario"),
                              F.lit(v).alias("new_value")) for f, s, v in settings])

@@ -51,15 +51,3 @@ def materialize(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df, max_rows: int = 100_000):
-    """Marks ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    For a lookup table whose size follows the data (distinct codes, for example):
-    counting it is one small job, and a larger table is left to a shuffle join.
-    """
-    from pyspark.sql import functions as F
-
-    bounded = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if bounded else df

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from retentio import spec
 from retentio.operators import quality
 
 INF = float("inf")
@@ -90,16 +89,16 @@ def test_training_contract_reports_all_violations(spark):
         [("a", "x", "t", "o", 0, 1.0), ("a", "x", "f", "o", 1, 1.0),
          (None, "y", "t", "o", 2, 1.0), ("c", "y", "t", "o", None, 1.0)],
         f"id string, channel_sales string, has_gas string, origin_up string, "
-        f"churn int, {spec.PRICE_EXPERIMENT_FEATURES[0]} double")
-    got = quality.training_contract(df, features).first().asDict()
+        f"churn int, price_slope double")
+    got = quality.training_contract(df, features, banned=["price_slope"]).first().asDict()
     assert got["rows"] == 4
     assert got["duplicate_ids"] == 1
     assert got["null_ids"] == 1
     assert got["bad_labels"] == 2
     assert (got["positives"], got["negatives"]) == (1, 1)
     assert got["missing_features"] == ["cons_12m"]
-    assert got["extra_features"] == [spec.PRICE_EXPERIMENT_FEATURES[0]]
-    assert got["banned_features"] == [spec.PRICE_EXPERIMENT_FEATURES[0]]
+    assert got["extra_features"] == ["price_slope"]
+    assert got["banned_features"] == ["price_slope"]
     assert got["missing_required"] == []
     assert got["valid"] is False
 
