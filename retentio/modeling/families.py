@@ -1,8 +1,7 @@
-"""Model families and their search spaces, mapped onto MLlib classifiers.
+"""Model families: the settings that a search may draw, and how one setting is fitted.
 
-Settings of the single-machine libraries that MLlib has no equivalent for (L1/L2
-leaf penalties, minimum child weight, minimum split size) are left out; leaf-wise
-growth is approximated by a depth of about ceil(log2(leaves)).
+Settings that the learners here have no equivalent for are left out; a number of
+leaves becomes the depth of a full tree with about as many leaves.
 """
 
 from __future__ import annotations
@@ -13,26 +12,9 @@ import random
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+import numpy as np
 
-
-@dataclass(frozen=True)
-class Budget:
-    """How much of a family's search runs: draws per search and a scale on tree counts."""
-
-    draws: int | None = None
-    tree_scale: float = 1.0
-    inner_folds: int = 3
-    outer_folds: int = 5
-    # Whether a search with a single draw still scores it on the inner folds.
-    score_single_draw: bool = True
-
-    def trees(self, n: int) -> int:
-        return max(5, int(round(n * self.tree_scale)))
-
-
-FULL_BUDGET = Budget()
+from retentio.modeling import learners
 
 
 @dataclass(frozen=True)
@@ -40,7 +22,6 @@ class Family:
     name: str
     space: dict[str, list]
     draws: int
-    scale_numeric: bool = False
 
     def grid_size(self) -> int:
         return math.prod(len(v) for v in self.space.values())
@@ -60,46 +41,32 @@ class Family:
             out.append({k: setting[k] for k in keys})
         return out
 
-    def classifier(self, params: dict[str, Any], budget: Budget, weighted: bool, seed: int,
-                   total_weight: float):
-        p = params
+    def fit(self, params: dict[str, Any], x: np.ndarray, y: np.ndarray, seed: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Fits the first ``len(y)`` rows of ``x``; returns the model and scores that rank all rows.
+
+        Medians fill missing values and come from the labelled rows alone, as do class weights.
+        """
+        fill = learners.medians(x[:len(y)])
+        x = learners.filled(x, fill)
+        balanced = params.get("class_weight") == "balanced"
+        weight = np.where(y == 1, float(params.get("scale_pos_weight", 1)), 1.0)
+        if balanced and self.name != "random_forest":  # a forest balances each tree's own rows
+            weight = len(y) / (2 * np.maximum(np.where(y == 1, y.sum(), len(y) - y.sum()), 1))
         if self.name == "logistic_regression":
-            return LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=int(p["max_iter"]),
-                regParam=1.0 / (float(p["C"]) * max(total_weight, 1.0)), elasticNetParam=0.0,
-                standardization=False, weightCol="weight")
-        if self.name == "random_forest":
-            depth = 30 if p["max_depth"] is None else int(p["max_depth"])
-            return RandomForestClassifier(
-                featuresCol="features", labelCol="label", numTrees=budget.trees(p["n_estimators"]),
-                maxDepth=min(depth, 20), minInstancesPerNode=int(p["min_samples_leaf"]),
-                featureSubsetStrategy=str(p["max_features"]), seed=seed,
-                weightCol="weight")
-        if self.name in ("xgboost", "lightgbm"):
-            if self.name == "lightgbm":
-                leaves_depth = int(math.ceil(math.log2(p["num_leaves"])))
-                depth = leaves_depth if p["max_depth"] is None else min(int(p["max_depth"]),
-                                                                        leaves_depth)
-                leaf = int(p["min_child_samples"])
-                subsample = 1.0
-            else:
-                depth = int(p["max_depth"])
-                leaf = 1
-                subsample = float(p["subsample"])
-            return GBTClassifier(
-                featuresCol="features", labelCol="label", maxIter=budget.trees(p["n_estimators"]),
-                stepSize=float(p["learning_rate"]), maxDepth=depth, minInstancesPerNode=leaf,
-                subsamplingRate=subsample, featureSubsetStrategy=str(float(p["colsample_bytree"]))
-                if float(p["colsample_bytree"]) < 1 else "all", seed=seed,
-                weightCol="weight")
-        raise ValueError(f"no classifier for family {self.name!r}")
-
-    def class_weighting(self, params: dict[str, Any]) -> str | float | None:
-        """'balanced', a positive-class weight, or None."""
-        if self.name == "xgboost":
-            w = float(params["scale_pos_weight"])
-            return None if w == 1.0 else w
-        return params.get("class_weight")
+            model = learners.fit_logistic(x[:len(y)], y, weight, params["C"], params["max_iter"])
+            scores = learners.predict(model | {"fill": fill}, x)
+        elif self.name == "random_forest":
+            model, scores = learners.fit_forest(
+                x, y, weight, params["n_estimators"], params["max_depth"], params["min_samples_split"],
+                params["min_samples_leaf"], params["max_features"], balanced, seed)
+        else:
+            depth = params["max_depth"]
+            if "num_leaves" in params:
+                depth = min(depth or 64, math.ceil(math.log2(params["num_leaves"])))
+            model, scores = learners.fit_boosted(
+                x, y, weight, params["n_estimators"], params["learning_rate"], depth,
+                params.get("min_child_samples", 1), params.get("subsample", 1.0), params["colsample_bytree"], seed)
+        return model | {"fill": fill}, scores
 
 
 # Search spaces: setting name -> candidate values.
@@ -107,7 +74,7 @@ LOGISTIC_REGRESSION = Family("logistic_regression", {
     "C": [0.01, 0.1, 1.0, 10.0],
     "class_weight": [None, "balanced"],
     "max_iter": [1500],
-}, draws=8, scale_numeric=True)
+}, draws=8)
 
 RANDOM_FOREST = Family("random_forest", {
     "n_estimators": [300, 500, 700],

@@ -7,19 +7,15 @@
 * One-hot encoding: null reads as 'MISSING'; one column per training category;
   unseen values give all zeros.
 
-The fitted imputer and scaler are plain ``SQLTransformer`` statements with the
-learned constants, so a fitted pipeline is made of built-in MLlib stages only and
-saves and loads with ``PipelineModel``.
+``Encoding`` lays the same features out as the array that models read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio import spec
@@ -28,14 +24,6 @@ from retentio.operators.ordering import exact_quantiles
 MISSING = "MISSING"
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
-def _lit(v: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
-
-
 def training_medians(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per feature: exact median of non-null training values and whether nulls occurred."""
     long = train.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
@@ -46,123 +34,38 @@ def training_medians(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         "feature", "median", (F.col("_nulls") > 0).alias("had_nulls"))
 
 
-def indicator_name(feature: str) -> str:
-    return f"{feature}__missing"
-
+@dataclass(frozen=True)
+class Encoding:
+    """How a customer row becomes the numbers that models read.
 
-@dataclass
-class NumericPrepModel:
-    """Learned constants of imputation (and optionally scaling)."""
+    Per numeric feature its value (NaN where missing, which each fit fills with the median
+    of its own training rows) and a missing indicator; per category a 0/1 column. Columns
+    that are constant in a fit's training rows have no effect on its model, so a category
+    that they lack scores like one never seen.
+    """
 
-    medians: dict[str, float | None]
-    had_nulls: dict[str, bool]
-    means: dict[str, float] = field(default_factory=dict)
-    scales: dict[str, float] = field(default_factory=dict)
+    numeric: tuple[str, ...]
+    categories: dict[str, list[str]]
 
     @property
-    def indicators(self) -> list[str]:
-        return [indicator_name(c) for c, h in self.had_nulls.items() if h]
-
-    def statement(self) -> str:
-        parts = ["*"]
-        for c, med in self.medians.items():
-            expr = f"COALESCE(CAST({_q(c)} AS DOUBLE), {_lit(med)})"
-            if c in self.means:
-                expr = f"(({expr}) - {_lit(self.means[c])}) / {_lit(self.scales[c])}"
-            parts.append(f"{expr} AS {_q(c + '__num')}")
-        for c, had in self.had_nulls.items():
-            if not had:
-                continue
-            ind = indicator_name(c)
-            expr = f"CASE WHEN {_q(c)} IS NULL THEN 1.0 ELSE 0.0 END"
-            if ind in self.means:
-                expr = f"(({expr}) - {_lit(self.means[ind])}) / {_lit(self.scales[ind])}"
-            parts.append(f"{expr} AS {_q(ind)}")
-        return "SELECT " + ", ".join(parts) + " FROM __THIS__"
-
-    def transformer(self) -> SQLTransformer:
-        return SQLTransformer(statement=self.statement())
-
-    def output_columns(self) -> list[str]:
-        return [c + "__num" for c in self.medians] + self.indicators
-
-
-def fold_medians(train: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
-    """Exact medians and null flags of a training fold."""
-    rows = {r["feature"]: r for r in training_medians(train, columns).collect()}  # a row per feature
-    return ({c: rows[c]["median"] if c in rows else None for c in columns},
-            {c: c in rows and rows[c]["had_nulls"] for c in columns})
-
-
-def fit_numeric_prep(train: DataFrame, columns: Sequence[str], scale: bool) -> NumericPrepModel:
-    medians, had = fold_medians(train, columns)
-    model = NumericPrepModel({c: medians.get(c) for c in columns},
-                             {c: had.get(c, False) for c in columns})
-    if scale:
-        imputed = SQLTransformer(statement=model.statement()).transform(train)
-        cols = [c + "__num" for c in columns] + model.indicators
-        aggs = []
-        for c in cols:
-            aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-        row = imputed.agg(*aggs).first()
-        for c in columns:
-            model.means[c] = row[f"m_{c}__num"] or 0.0
-            s = row[f"s_{c}__num"]
-            model.scales[c] = s if s else 1.0
-        for ind in model.indicators:
-            model.means[ind] = row[f"m_{ind}"] or 0.0
-            s = row[f"s_{ind}"]
-            model.scales[ind] = s if s else 1.0
-    return model
-
-
-class NumericPrep(Estimator):
-    """Estimator wrapper so imputation and scaling are refitted inside every training fold."""
-
-    def __init__(self, columns: Sequence[str], scale: bool = False):
-        super().__init__()
-        self.columns = list(columns)
-        self.scale = scale
-        self.fitted: NumericPrepModel | None = None
-
-    def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        self.fitted = fit_numeric_prep(dataset, self.columns, self.scale)
-        return self.fitted.transformer()
-
-    def copy(self, extra=None):
-        return NumericPrep(self.columns, self.scale)
-
-
-def categorical_fill(columns: Sequence[str]) -> SQLTransformer:
-    keep = ", ".join(f"COALESCE({_q(c)}, '{MISSING}') AS {_q(c + '__cat')}" for c in columns)
-    return SQLTransformer(statement=f"SELECT *, {keep} FROM __THIS__")
-
-
-def build_pipeline(numeric: Sequence[str], categorical: Sequence[str], classifier,
-                   scale: bool) -> tuple[Pipeline, NumericPrep]:
-    prep = NumericPrep(numeric, scale)
-    fill = categorical_fill(categorical)
-    # Unseen categories get an index after all others, whose column dropLast takes away.
-    indexers = [StringIndexer(inputCol=c + "__cat", outputCol=c + "__idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[c + "__idx" for c in categorical],
-                            outputCols=[c + "__ohe" for c in categorical], dropLast=True)
-    return Pipeline(stages=[prep, fill, *indexers, encoder]), prep
-
-
-def assemble(prep_model: NumericPrepModel, categorical: Sequence[str]) -> VectorAssembler:
-    inputs = prep_model.output_columns() + [c + "__ohe" for c in categorical]
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-
-
-def slot_sources(prep_model: NumericPrepModel, indexer_models: Sequence, categorical: Sequence[str]
-                 ) -> list[str]:
-    """Source feature of every vector slot, in assembler order."""
-    slots = list(prep_model.medians)
-    slots += [ind[:-len("__missing")] for ind in prep_model.indicators]
-    for c, m in zip(categorical, indexer_models):
-        slots += [c] * len(m.labels)
-    return slots
+    def sources(self) -> list[str]:
+        """The source feature of every number, in order."""
+        return [*self.numeric, *self.numeric, *(f for f, known in self.categories.items() for _ in known)]
+
+    def column(self) -> Column:
+        values = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in self.numeric]
+        missing = [F.col(c).isNull().cast("double") for c in self.numeric]
+        marks = [(F.coalesce(F.col(f), F.lit(MISSING)) == F.lit(v)).cast("double")
+                 for f, known in self.categories.items() for v in known]
+        return F.array(*values, *missing, *marks)
+
+
+def encoding(train: DataFrame, numeric: Sequence[str] = tuple(spec.NUMERIC_FEATURES),
+             categorical: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES)) -> Encoding:
+    """The encoding with the categories of the training rows; a code list stays short at any size."""
+    known = train.agg(*[F.sort_array(F.collect_set(F.coalesce(F.col(c), F.lit(MISSING)))).alias(c)
+                        for c in categorical]).first()
+    return Encoding(tuple(numeric), {c: list(known[c]) for c in categorical})
 
 
 def median_impute_long(rows: DataFrame, train: DataFrame,

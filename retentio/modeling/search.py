@@ -1,159 +1,132 @@
-"""Fitting, seeded random search and nested cross-validation on MLlib.
+"""Seeded random search and nested cross-validation, one Spark task per fit.
 
-Every fit is a distributed MLlib job on the fold's rows; imputation, encoding and
-scaling are refitted inside each training fold. Folds are seeded hash ranks
-(:mod:`retentio.operators.splits`), so they never depend on partitioning. Only
-per-draw scores and settings come back to the driver.
+All fits read one broadcast table of at most ``LABELLED_ROWS`` encoded training rows.
+Medians, class weights and scaling are fitted inside each fit's own rows. The fitted
+models then score customer tables of any size where the rows lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio import spec
-from retentio.modeling import prep
-from retentio.modeling.families import Budget, Family, params_json
-from retentio.operators import metrics, splits
-
-
-@dataclass
-class FittedModel:
-    family: str
-    params: dict[str, Any]
-    pipeline: PipelineModel
-    slots: list[str]
-
-    def score(self, df: DataFrame, name: str = "score") -> DataFrame:
-        out = self.pipeline.transform(df)
-        return out.withColumn(name, vector_to_array("probability")[1])
-
-
-def _weights(train: DataFrame, weighting, label: str) -> tuple[DataFrame, float]:
-    if weighting is None:
-        return train.withColumn("weight", F.lit(1.0)), float(train.count())
-    if weighting == "balanced":
-        weighted = splits.class_weights(train, label)
-        return weighted, float(train.count())
-    w = float(weighting)
-    weighted = train.withColumn("weight", F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0)))
-    total = weighted.agg(F.sum("weight")).first()[0] or 0.0
-    return weighted, float(total)
-
-
-def fit(family: Family, params: dict[str, Any], train: DataFrame, budget: Budget,
-        seed: int = 42, numeric: Sequence[str] = tuple(spec.NUMERIC_FEATURES),
-        categorical: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES),
-        label: str = spec.LABEL) -> FittedModel:
-    """Fits preparation and classifier on ``train`` and returns one saveable pipeline."""
-    weighting = family.class_weighting(params)
-    rows, total_weight = _weights(train.withColumn("label", F.col(label).cast("double")),
-                                  weighting, label)
-    prep_pipe, prep_est = prep.build_pipeline(numeric, categorical, None, family.scale_numeric)
-    prep_model = prep_pipe.fit(rows)
-    assembler = prep.assemble(prep_est.fitted, categorical)
-    assembled = assembler.transform(prep_model.transform(rows))
-    clf = family.classifier(params, budget, weighting is not None, seed, total_weight)
-    clf_model = clf.fit(assembled)
-    pipeline = PipelineModel(stages=[*prep_model.stages, assembler, clf_model])
-    indexers = [s for s in prep_model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    return FittedModel(family.name, params, pipeline,
-                       prep.slot_sources(prep_est.fitted, indexers, categorical))
-
-
-def average_precision(scored: DataFrame, label: str = spec.LABEL, score: str = "score") -> float | None:
-    pts = metrics.curve_points(scored.select(score, F.col(label).alias("y_true")), [], score,
-                               "y_true")
-    row = metrics.ranking_areas(pts.withColumn("_k", F.lit(0)), ["_k"]).first()
-    return None if row is None else row["average_precision"]
-
-
-def roc_auc(scored: DataFrame, label: str = spec.LABEL, score: str = "score") -> float | None:
-    pts = metrics.curve_points(scored.select(score, F.col(label).alias("y_true")), [], score,
-                               "y_true")
-    row = metrics.ranking_areas(pts.withColumn("_k", F.lit(0)), ["_k"]).first()
-    return None if row is None else row["roc_auc"]
-
-
-@dataclass
-class SearchResult:
-    draws: list[dict[str, Any]] = field(default_factory=list)
-    best_params: dict[str, Any] | None = None
-    best_mean_ap: float | None = None
-    model: FittedModel | None = None
-
-
-def random_search(family: Family, rows: DataFrame, seed: int, budget: Budget,
-                  label: str = spec.LABEL) -> SearchResult:
-    """Scores each drawn setting by mean AP over seeded stratified inner folds, then
-    refits the best one (ties to the earlier draw) on all given rows."""
-    draws = family.sample(budget.draws or family.draws, seed)
-    folded = splits.stratified_folds(rows, budget.inner_folds, seed, label, name="_inner")
-    folded = folded.persist()
-    result = SearchResult()
-    try:
-        compare = len(draws) > 1 or budget.score_single_draw
-        for i, params in enumerate(draws, start=1):
-            aps = []
-            for f in (range(1, budget.inner_folds + 1) if compare else ()):
-                model = fit(family, params, folded.filter(F.col("_inner") != f), budget, seed)
-                ap = average_precision(model.score(folded.filter(F.col("_inner") == f)), label)
-                if ap is not None:
-                    aps.append(ap)
-            mean_ap = sum(aps) / len(aps) if aps else None
-            result.draws.append({"draw": i, "params": params_json(params), "mean_ap": mean_ap,
-                                 "_params": params})
-        ranked = sorted(result.draws, key=lambda d: (-(d["mean_ap"] if d["mean_ap"] is not None
-                                                       else float("-inf")), d["draw"]))
-        for r, d in enumerate(ranked, start=1):
-            d["rank"] = r
-        best = ranked[0]
-        result.best_params = best["_params"]
-        result.best_mean_ap = best["mean_ap"]
-        result.model = fit(family, best["_params"], rows, budget, seed)
-    finally:
-        folded.unpersist()
-    return result
-
-
-@dataclass
-class NestedResult:
-    oof: DataFrame
-    folds: list[dict[str, Any]]
-
-
-def nested_cv(family: Family, train: DataFrame, budget: Budget, out_path: str, seed: int = 42,
-              label: str = spec.LABEL) -> NestedResult:
-    """Outer stratified folds; a seeded search (seed + fold) on the other folds scores each
-    fold. Each fold's out-of-fold scores are written under ``out_path`` as soon as they
-    exist, so the result never holds the fitted models' lineage."""
-    spark = train.sparkSession
-    outer = splits.stratified_folds(train, budget.outer_folds, seed, label, name="fold").persist()
-    report = []
-    try:
-        for f in range(1, budget.outer_folds + 1):
-            fit_rows = outer.filter(F.col("fold") != f).drop("fold")
-            held = outer.filter(F.col("fold") == f)
-            res = random_search(family, fit_rows, seed + f, budget, label)
-            scored = res.model.score(held).select(
-                F.lit(family.name).alias("model"), spec.ID,
-                F.col(label).cast("int").alias("y_true"), F.col("score").alias("oof_proba"))
-            scored.write.mode("overwrite").parquet(f"{out_path}/fold={f}")
-            written = spark.read.parquet(f"{out_path}/fold={f}")
-            as_label = written.select(F.col("oof_proba").alias("score"),
-                                      F.col("y_true").alias(label))
-            report.append({"fold": f, "inner_best_pr_auc": res.best_mean_ap,
-                           "outer_valid_pr_auc": average_precision(as_label, label),
-                           "outer_valid_roc_auc": roc_auc(as_label, label),
-                           "best_params": params_json(res.best_params)})
-    finally:
-        outer.unpersist()
-    oof = spark.read.parquet(out_path).select(
-        "model", spec.ID, F.col("fold").cast("int"), "y_true", "oof_proba")
-    return NestedResult(oof, report)
+from retentio.modeling import learners
+from retentio.modeling.families import Family, params_json
+from retentio.modeling.prep import Encoding
+from retentio.operators import splits
+
+# Labelled rows that models are fitted on. A larger training split gives a seeded random
+# part of this size; everyone in it is still scored.
+LABELLED_ROWS = 50_000
+INNER_FOLDS = 3
+# The "fold" of the model that is fitted on all training rows.
+FINAL = 0
+
+
+@dataclass(frozen=True)
+class LabelledRows:
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray
+
+
+def labelled_rows(folds: DataFrame, encoding: Encoding, limit: int = LABELLED_ROWS) -> Broadcast:
+    """The rows that fits read, in id order, with their outer folds."""
+    picked = folds.orderBy(splits.seeded_hash(7), spec.ID).limit(limit)
+    rows = picked.select(spec.ID, F.col(spec.LABEL).cast("double").alias("y"), "fold",
+                         encoding.column().alias("x")).toPandas().sort_values(spec.ID)
+    return folds.sparkSession.sparkContext.broadcast(
+        LabelledRows(np.vstack(rows["x"].to_numpy()), rows["y"].to_numpy(), rows["fold"].to_numpy()))
+
+
+def in_tasks(spark: SparkSession, work: Callable[[Any], tuple], items: Sequence, schema: str) -> DataFrame:
+    """One row per item, each worked out in a task of its own."""
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(batches):
+        for batch in batches:
+            yield pd.DataFrame([work(items[i]) for i in batch["id"]], columns=names)
+
+    return spark.range(0, len(items), 1, len(items)).mapInPandas(run, schema)
+
+
+def dealt(y: np.ndarray, folds: int, seed: int) -> np.ndarray:
+    """Seeded folds 0.. of equal size within each class."""
+    rng = np.random.default_rng(seed)
+    out = np.zeros(len(y), dtype=int)
+    for label in (0, 1):
+        members = rng.permutation(np.flatnonzero(y == label))
+        out[members] = np.arange(len(members)) % folds
+    return out
+
+
+def inner_score(family: Family, params: dict[str, Any], rows: LabelledRows, outer: int, inner: int,
+                seed: int) -> float | None:
+    """Average precision on one inner fold of a fit on the others; the outer fold stays unseen."""
+    seen = rows.fold != outer
+    x, y = rows.x[seen], rows.y[seen]
+    held = dealt(y, INNER_FOLDS, seed) == inner
+    fitted = int((~held).sum())
+    _, scores = family.fit(params, np.concatenate([x[~held], x[held]]), y[~held], seed)
+    return learners.average_precision(y[held], scores[fitted:])
+
+
+def searched(spark: SparkSession, family: Family, shared: Broadcast, seeds: dict[int, int]) -> DataFrame:
+    """Every drawn setting of each outer fold's search: (fold, draw, params, mean_ap, rank).
+
+    ``seeds`` gives the seed of the search that leaves out each fold.
+    """
+    trials = [(fold, draw, inner, params) for fold, seed in seeds.items()
+              for draw, params in enumerate(family.sample(family.draws, seed), start=1) for inner in range(INNER_FOLDS)]
+
+    def run(trial):
+        fold, draw, inner, params = trial
+        return fold, draw, params_json(params), inner_score(family, params, shared.value, fold, inner, seeds[fold])
+
+    scores = in_tasks(spark, run, trials, "fold int, draw int, params string, ap double")
+    means = scores.groupBy("fold", "draw", "params").agg(F.avg("ap").alias("mean_ap"))
+    # A search has a handful of draws.
+    order = F.row_number().over(Window.partitionBy("fold").orderBy(F.desc_nulls_last("mean_ap"), "draw"))
+    return means.withColumn("rank", order)
+
+
+def fitted(spark: SparkSession, family: Family, shared: Broadcast, chosen: dict[int, str],
+           seeds: dict[int, int]) -> DataFrame:
+    """One model per outer fold, fitted with its chosen settings on all other folds."""
+    def run(choice):
+        fold, params = choice
+        rows = shared.value
+        seen = rows.fold != fold
+        model, _ = family.fit(json.loads(params), rows.x[seen], rows.y[seen], seeds[fold])
+        return fold, params, learners.as_bytes(model)
+
+    return in_tasks(spark, run, sorted(chosen.items()), "fold int, params string, model binary")
+
+
+def scored(rows: DataFrame, encoding: Encoding, models: dict[int, bytes], keep: Sequence[str],
+           name: str = "score") -> DataFrame:
+    """``keep`` and the score of every row by the model of its ``fold`` (the final one without a fold)."""
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(FINAL)
+    table = rows.select(*keep, fold.cast("int").alias("_fold"), encoding.column().alias("_x"))
+
+    def run(batches):
+        known = {f: learners.from_bytes(data) for f, data in shared.value.items()}
+        for batch in batches:
+            score = np.zeros(len(batch))
+            for f in batch["_fold"].unique():
+                here = (batch["_fold"] == f).to_numpy()
+                score[here] = learners.predict(known[f], np.vstack(batch["_x"][here].to_numpy()))
+            yield batch[list(keep)].assign(**{name: score})
+
+    kept = ", ".join(f"`{c}` {t}" for c, t in table.select(*keep).dtypes)
+    return table.mapInPandas(run, f"{kept}, `{name}` double")

@@ -61,7 +61,7 @@ def attach_contract_dates(baseline: DataFrame, clients: DataFrame,
     return base.join(dates, spec.ID, "left").select(*CONTRACT_DATE_COLUMNS)
 
 
-def _source_signature(spark: SparkSession, source_dir: str) -> tuple:
+def source_signature(spark: SparkSession, source_dir: str) -> tuple:
     """Changes whenever a raw table does; read by Spark, so any store will do."""
     files = [spark.read.parquet(tables.table_path(source_dir, name)).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
@@ -103,7 +103,7 @@ def baseline_model_table(spark: SparkSession, source_dir: str,
     Side outputs next to it: customers without history before R, and the
     gross-versus-net margin closeness share on train.
     """
-    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, _source_signature(spark, source_dir))
+    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, source_signature(spark, source_dir))
     out = job_folder(spark, source_dir, f"baseline_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], BASELINE_COLUMNS)
@@ -127,7 +127,7 @@ def contract_date_model_table(spark: SparkSession, source_dir: str,
     """Builds the 37-feature table on top of the baseline table, checks it, writes it
     partitioned by split and returns it read back."""
     key = (spark.sparkContext.applicationId, source_dir, "contract_date", tf,
-           _source_signature(spark, source_dir))
+           source_signature(spark, source_dir))
     out = job_folder(spark, source_dir, f"contract_date_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], CONTRACT_DATE_COLUMNS)

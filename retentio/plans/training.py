@@ -1,37 +1,34 @@
 """Jobs that prepare features, train and compare model families, publish the
 champion and score, tier and explain whole customer tables.
 
-Training reads the 37-feature table that the model-table job wrote, so each fit
-starts from a short lineage. Every fit is a distributed MLlib job; the driver only
-loops over folds and drawn settings and keeps per-draw scores.
-
-The registered jobs run the families' search protocol (5 outer folds, 3 inner
-folds, seeded draws) with ``QUICK_BUDGET``: one draw per search (which then needs
-no inner comparison, so its inner score is left null) and a fraction of the tree
-counts, which keeps a full run to minutes on one machine. Pass ``FULL_BUDGET``
-for the complete search.
+Training reads the 37-feature table that the model-table job wrote. Each family is
+tuned inside every outer fold and once on all training customers: all drawn settings
+are compared on inner folds, a Spark task per fit, and the best are refitted.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio import spec
-from retentio.modeling import explain, prep
+from retentio.modeling import explain, learners, prep, search
 from retentio.modeling.families import (BOOSTED_DEEP, BOOSTED_SHALLOW, FAMILIES, LOGISTIC_REGRESSION,
-                                        RANDOM_FOREST, Budget, Family, params_json)
-from retentio.modeling.search import FittedModel, fit, nested_cv, random_search
+                                        RANDOM_FOREST, Family)
 from retentio.operators import metrics, scoring, splits
+from retentio.operators.ordering import exact_quantiles
+from retentio.operators.profile import long_values
 from retentio.plans import evaluation
 from retentio.plans import model_table as mt
 from retentio.session import job_folder
 from retentio.sources import tables
 
-QUICK_BUDGET = Budget(draws=1, tree_scale=0.04, score_single_draw=False)
+OUTER_FOLDS = range(1, 6)
+# Seeds of the searches that leave out each outer fold, and of the one on all rows.
+SEEDS = {f: 42 + f for f in OUTER_FOLDS} | {search.FINAL: 1042}
 
 
 class FeatureMismatchError(ValueError):
@@ -102,38 +99,53 @@ def check_training_input(train: DataFrame, features=tuple(spec.MODEL_FEATURES))
         raise ValueError(f"training input fails its checks: {row.asDict()}")
 
 
-_NESTED: dict[tuple, dict] = {}
+_TRAINED: dict[tuple, dict] = {}
 
 
-def run_family(spark: SparkSession, source_dir: str, family: Family,
-               budget: Budget = QUICK_BUDGET) -> dict:
+def _folds(train: DataFrame) -> DataFrame:
+    return splits.stratified_folds(train, len(OUTER_FOLDS), 42)
+
+
+def run_family(spark: SparkSession, source_dir: str, family: Family) -> dict:
     """Nested cross-validation plus the final seeded refit of one family.
 
-    Writes out-of-fold scores, the fold report, the refitted model and its tuning
-    record below the job folder, and returns their locations.
+    Writes every search's settings, the models, the out-of-fold scores, the fold report
+    and the tuning record below the job folder, and returns that folder and the record.
     """
-    key = (spark.sparkContext.applicationId, source_dir, family.name, budget)
-    if key in _NESTED:
-        return _NESTED[key]
+    key = (spark.sparkContext.applicationId, source_dir, family.name, mt.source_signature(spark, source_dir))
+    if key in _TRAINED:
+        return _TRAINED[key]
     train = _train(spark, source_dir)
     check_training_input(train)
     out = job_folder(spark, source_dir, f"train/{family.name}")
-    nested = nested_cv(family, train, budget, f"{out}/oof", seed=42)
-    spark.createDataFrame(nested.folds, "fold int, inner_best_pr_auc double, outer_valid_pr_auc "
-                          "double, outer_valid_roc_auc double, best_params string") \
+    folds, encoding = _folds(train), prep.encoding(train)
+    rows = search.labelled_rows(folds, encoding)
+    search.searched(spark, family, rows, SEEDS).write.mode("overwrite").parquet(f"{out}/search")
+    best = {r["fold"]: r for r in spark.read.parquet(f"{out}/search").filter("rank = 1").collect()}
+    search.fitted(spark, family, rows, {f: r["params"] for f, r in best.items()}, SEEDS) \
+        .write.mode("overwrite").parquet(f"{out}/models")
+    search.scored(folds, encoding, _models(spark, out), [spec.ID, "fold", spec.LABEL], "oof_proba").select(
+        F.lit(family.name).alias("model"), spec.ID, "fold", F.col(spec.LABEL).cast("int").alias("y_true"),
+        "oof_proba").write.mode("overwrite").parquet(f"{out}/oof")
+    areas = metrics.ranking_areas(metrics.curve_points(spark.read.parquet(f"{out}/oof"), ["fold"]), ["fold"]).collect()
+    report = [(r["fold"], best[r["fold"]]["mean_ap"], r["average_precision"], r["roc_auc"], best[r["fold"]]["params"])
+              for r in areas]
+    spark.createDataFrame(report, "fold int, inner_best_pr_auc double, outer_valid_pr_auc double, "
+                          "outer_valid_roc_auc double, best_params string") \
         .write.mode("overwrite").parquet(f"{out}/folds")
-    final = random_search(family, train, 1042, budget)
-    final.model.pipeline.write().overwrite().save(f"{out}/model")
-    record = {"model": family.name, "best_params": params_json(final.best_params),
-              "best_inner_pr_auc": final.best_mean_ap, "train_rows": train.count(),
-              "feature_count": len(spec.MODEL_FEATURES), "slots": final.model.slots}
+    record = {"model": family.name, "best_params": best[search.FINAL]["params"],
+              "best_inner_pr_auc": best[search.FINAL]["mean_ap"], "train_rows": train.count(),
+              "feature_count": len(spec.MODEL_FEATURES), "numeric": encoding.numeric,
+              "categories": encoding.categories}
     spark.createDataFrame([(json.dumps(record),)], "record string").write.mode("overwrite") \
         .text(f"{out}/tuning")
-    draws = [(d["draw"], d["params"], d["mean_ap"], d["rank"]) for d in final.draws]
-    spark.createDataFrame(draws, "draw int, params string, mean_ap double, rank int") \
-        .write.mode("overwrite").parquet(f"{out}/final_search")
-    _NESTED[key] = {"out": out, "record": record}
-    return _NESTED[key]
+    _TRAINED[key] = {"out": out, "record": record}
+    return _TRAINED[key]
+
+
+def _models(spark: SparkSession, out: str) -> dict[int, bytes]:
+    """The written models by the fold that they leave out."""
+    return {r["fold"]: bytes(r["model"]) for r in spark.read.parquet(f"{out}/models").collect()}
 
 
 def _oof(spark: SparkSession, source_dir: str, family: Family) -> DataFrame:
@@ -171,7 +183,8 @@ def prior_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
 def random_search_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-draw settings and mean inner AP of the final boosted-deep search."""
     out = run_family(spark, source_dir, BOOSTED_DEEP)["out"]
-    return spark.read.parquet(f"{out}/final_search")
+    return (spark.read.parquet(f"{out}/search").filter(F.col("fold") == search.FINAL)
+            .select("draw", "params", "mean_ap", "rank"))
 
 
 def nested_cv_oof(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,7 +216,7 @@ _BUNDLES: dict[tuple, dict] = {}
 
 def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     """Saves the champion family's refitted model with its scoring metadata."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = (spark.sparkContext.applicationId, source_dir, mt.source_signature(spark, source_dir))
     if key in _BUNDLES:
         return _BUNDLES[key]
     oof = tables.read_oof_scores(spark, source_dir)
@@ -217,13 +230,14 @@ def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     family = FAMILIES[champ.model]
     trained = run_family(spark, source_dir, family)
     out = job_folder(spark, source_dir, "bundle")
-    PipelineModel.load(f"{trained['out']}/model").write().overwrite().save(f"{out}/model")
+    spark.read.parquet(f"{trained['out']}/models").filter(F.col("fold") == search.FINAL) \
+        .write.mode("overwrite").parquet(f"{out}/model")
     holdout.write.mode("overwrite").parquet(f"{out}/reference_scores")
     meta = {"model_name": champ.model, "family": family.name, "threshold": champ.threshold,
             "top10_cutoff": cutoff, "feature_count": len(spec.MODEL_FEATURES),
             "feature_names": list(spec.MODEL_FEATURES),
             "holdout_pr_auc": areas["average_precision"], "holdout_roc_auc": areas["roc_auc"],
-            "slots": trained["record"]["slots"]}
+            "numeric": trained["record"]["numeric"], "categories": trained["record"]["categories"]}
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite") \
         .text(f"{out}/metadata")
     _BUNDLES[key] = {"path": out, "meta": meta}
@@ -232,7 +246,8 @@ def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
 
 def load_bundle(spark: SparkSession, path: str) -> dict:
     meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-    return {"path": path, "meta": meta, "model": PipelineModel.load(f"{path}/model"),
+    return {"path": path, "meta": meta, "model": bytes(spark.read.parquet(f"{path}/model").first()["model"]),
+            "encoding": prep.Encoding(tuple(meta["numeric"]), meta["categories"]),
             "reference": spark.read.parquet(f"{path}/reference_scores")}
 
 
@@ -256,9 +271,7 @@ def check_features(df: DataFrame, names) -> None:
 
 def score_with_bundle(rows: DataFrame, bundle: dict) -> DataFrame:
     check_features(rows, bundle["meta"]["feature_names"])
-    fitted = FittedModel(bundle["meta"]["family"], {}, bundle["model"], bundle["meta"]["slots"])
-    return fitted.score(rows.select(spec.ID, *bundle["meta"]["feature_names"])).select(
-        spec.ID, "score")
+    return search.scored(rows, bundle["encoding"], {search.FINAL: bundle["model"]}, [spec.ID])
 
 
 def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,13 +300,7 @@ def score_customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle = load_bundle(spark, publish_bundle(spark, source_dir)["path"])
-    stage = explain.classifier_dir(f"{bundle['path']}/model", bundle["model"])
-    return explain.gain_importance(spark, stage, bundle["meta"]["slots"])
-
-
-def _assembled(bundle: dict, rows: DataFrame) -> DataFrame:
-    stages = bundle["model"].stages[:-1]
-    return PipelineModel(stages=stages).transform(rows)
+    return explain.importance(spark, bundle["model"], bundle["encoding"])
 
 
 def explain_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,20 +308,7 @@ def explain_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle = load_bundle(spark, publish_bundle(spark, source_dir)["path"])
     rows = mt.contract_date_model_table(spark, source_dir).drop(spec.SPLIT, spec.LABEL)
     check_features(rows, bundle["meta"]["feature_names"])
-    assembled = _assembled(bundle, rows)
-    clf = bundle["model"].stages[-1]
-    slots = bundle["meta"]["slots"]
-    if clf.__class__.__name__ == "GBTClassificationModel":
-        stage = explain.classifier_dir(f"{bundle['path']}/model", bundle["model"])
-        contrib = explain.explain_trees(assembled, explain.tree_arrays(spark, stage), slots, 2.0)
-    elif clf.__class__.__name__ == "LogisticRegressionModel":
-        contrib = explain.explain_linear(assembled, clf.coefficients.toArray().tolist(),
-                                         clf.intercept, slots)
-    else:  # a random forest: its trees vote with chances, all with the same weight
-        stage = explain.classifier_dir(f"{bundle['path']}/model", bundle["model"])
-        trees = explain.tree_arrays(spark, stage, shares=True)
-        contrib = explain.explain_trees(assembled, [t | {"weight": 1 / len(trees)} for t in trees], slots, 1.0, chances=True)
-    return explain.rank_contributions(contrib)
+    return explain.rank_contributions(explain.contributions(rows, bundle["model"], bundle["encoding"]))
 
 
 def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> DataFrame:
@@ -328,8 +322,6 @@ def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> Dat
         F.col("original_feature").isin(*spec.NUMERIC_FEATURES)).orderBy("rank").limit(top_n)
     chosen = [r["original_feature"] for r in imp.collect()]
     train = table.filter(F.col(spec.SPLIT) == "train")
-    from retentio.operators.ordering import exact_quantiles
-    from retentio.operators.profile import long_values
     bounds = exact_quantiles(long_values(train, chosen), ["feature"], "value",
                              {"lo": 0.0, "q1": 0.25, "q3": 0.75, "hi": 1.0}).collect()
     settings = []
@@ -352,9 +344,8 @@ def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> Dat
     keyed = expanded.withColumn("_feature", F.col("_s.feature")).withColumn(
         "_scenario", F.col("_s.scenario")).withColumn("_new", F.col("_s.new_value")) \
         .withColumn("_original", original)
-    fitted = FittedModel(meta["family"], {}, bundle["model"], meta["slots"])
-    rescored = fitted.score(keyed.select(spec.ID, "_feature", "_scenario", "_new", "_original",
-                                         *meta["feature_names"]), "new_score")
+    rescored = search.scored(keyed, bundle["encoding"], {search.FINAL: bundle["model"]},
+                             [spec.ID, "_feature", "_scenario", "_new", "_original"], "new_score")
     t, c = meta["threshold"], meta["top10_cutoff"]
     out = rescored.join(base, spec.ID, "inner").select(
         spec.ID, F.col("_feature").alias("feature"), F.col("_scenario").alias("scenario"),
@@ -365,32 +356,51 @@ def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> Dat
     return out.withColumn("group_moved", F.col("base_group") != F.col("new_group"))
 
 
-def ablation_study(spark: SparkSession, source_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
+# Variant: its features, and how its training rows are balanced.
+ABLATIONS = {
+    "baseline_25": (spec.BASELINE_FEATURES, None),
+    "contract_dates_37": (spec.MODEL_FEATURES, None),
+    "class_weights": (spec.MODEL_FEATURES, "weights"),
+    "oversample_minority": (spec.MODEL_FEATURES, "oversample"),
+}
+
+
+def fit_ablation(rows: search.LabelledRows, sources: list[str], variant: str, fold: int, params: dict) -> dict:
+    """A boosted-deep model of one variant without one fold; balancing sees training rows only."""
+    features, balance = ABLATIONS[variant]
+    seen = np.flatnonzero(rows.fold != fold)
+    if balance == "oversample":
+        churned = rows.y[seen] == 1
+        again = np.random.default_rng(fold).permutation(seen[churned])
+        # Repeats the churners in turn until both classes have as many rows.
+        seen = np.concatenate([seen[~churned], np.resize(again, int((~churned).sum()))])
+    x = np.where(np.isin(sources, features), rows.x[seen], 0.0)
+    weighted = {"class_weight": "balanced"} if balance == "weights" else {}
+    return BOOSTED_DEEP.fit(params | weighted, x, rows.y[seen], SEEDS[fold])[0]
+
+
+def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """Out-of-fold scorecards of the boosted-deep family across feature sets and
-    rebalancing on shared folds; rebalancing touches training folds only."""
+    rebalancing on shared folds, with the settings that the family's search chose per fold."""
+    tuned = spark.read.parquet(f"{run_family(spark, source_dir, BOOSTED_DEEP)['out']}/folds").collect()
+    params = {r["fold"]: json.loads(r["best_params"]) for r in tuned}
     train = _train(spark, source_dir)
-    folds = splits.stratified_folds(train, budget.outer_folds, 42).persist()
-    params = BOOSTED_DEEP.sample(1, 42)[0]
-    baseline_numeric = [f for f in spec.BASELINE_FEATURES if f not in spec.CATEGORICAL_FEATURES]
-    variants = [("baseline_25", baseline_numeric, None), ("contract_dates_37", spec.NUMERIC_FEATURES, None),
-                ("class_weights", spec.NUMERIC_FEATURES, "balanced"),
-                ("oversample_minority", spec.NUMERIC_FEATURES, "oversample")]
+    folds, encoding = _folds(train), prep.encoding(train)
+    rows, sources = search.labelled_rows(folds, encoding), encoding.sources
     out = job_folder(spark, source_dir, "ablation")
-    for name, numeric, method in variants:
-        for f in range(1, budget.outer_folds + 1):
-            fit_rows = folds.filter(F.col("fold") != f).drop("fold")
-            if method == "oversample":
-                copies = splits.oversample_minority(fit_rows.select(spec.ID, spec.LABEL))
-                fit_rows = copies.join(fit_rows.drop(spec.LABEL), spec.ID, "inner")
-            p = dict(params, class_weight="balanced") if method == "balanced" else params
-            model = fit(BOOSTED_DEEP, p, fit_rows, budget, 42, numeric=numeric)
-            scored = model.score(folds.filter(F.col("fold") == f)).select(
-                F.lit(name).alias("model"), spec.ID, F.lit(f).alias("fold"),
-                F.col(spec.LABEL).alias("y_true"), F.col("score").alias("oof_proba"))
-            scored.write.mode("overwrite").parquet(f"{out}/variant={name}/fold={f}")
-    folds.unpersist()
-    oof = spark.read.parquet(out).select(F.col("variant").alias("model"), spec.ID, "fold",
-                                         "y_true", "oof_proba")
+
+    def run(item):
+        return *item, learners.as_bytes(fit_ablation(rows.value, sources, *item, params[item[1]]))
+
+    search.in_tasks(spark, run, [(v, f) for v in ABLATIONS for f in OUTER_FOLDS],
+                    "variant string, fold int, model binary").write.mode("overwrite").parquet(f"{out}/models")
+    models = spark.read.parquet(f"{out}/models").collect()  # one per variant and fold
+    for variant in ABLATIONS:
+        own = {r["fold"]: bytes(r["model"]) for r in models if r["variant"] == variant}
+        search.scored(folds, encoding, own, [spec.ID, "fold", spec.LABEL], "oof_proba") \
+            .write.mode("overwrite").parquet(f"{out}/scores/variant={variant}")
+    oof = spark.read.parquet(f"{out}/scores").select(
+        F.col("variant").alias("model"), spec.ID, "fold", F.col(spec.LABEL).alias("y_true"), "oof_proba")
     card = metrics.oof_scorecard(oof)
     base = card.filter(F.col("model") == "baseline_25").select(
         F.col("oof_pr_auc").alias("_base")).first()

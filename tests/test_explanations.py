@@ -1,77 +1,110 @@
-"""Importance and explanations on made-up customers whose churn follows one planted feature."""
+"""Models, importance and explanations on made-up customers whose churn follows one planted feature."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from retentio.modeling import explain, prep
+from retentio.modeling import explain, learners, prep, search
+from retentio.modeling.families import BOOSTED_DEEP, BOOSTED_SHALLOW, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST, Family
+from retentio.operators import metrics, splits
 
 NUMERIC, CATEGORICAL = ["size", "age"], ["colour", "shape", "town"]
+SETTINGS = {
+    "logistic_regression": {"C": 1.0, "class_weight": None, "max_iter": 100},
+    "random_forest": {"n_estimators": 20, "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 2,
+                      "max_features": "0.5", "class_weight": "balanced"},
+    "xgboost": {"n_estimators": 20, "learning_rate": 0.1, "max_depth": 3, "subsample": 0.8, "colsample_bytree": 0.9,
+                "scale_pos_weight": 3},
+    "lightgbm": {"n_estimators": 20, "learning_rate": 0.1, "num_leaves": 15, "max_depth": None,
+                 "min_child_samples": 20, "colsample_bytree": 1.0},
+}
 
 
 @pytest.fixture(scope="module")
-def prepared(spark):
+def train(spark):
     rng = random.Random(4)
     rows = []
     for i in range(400):
         shape = rng.choice("pqr")
-        churn = float(rng.random() < (0.9 if shape == "q" else 0.1))
+        churn = int(rng.random() < (0.9 if shape == "q" else 0.1))
         rows.append((f"c{i:03d}", rng.random(), rng.choice([None, 1.0, 2.0, 4.0]), rng.choice("abcd"), shape,
                      rng.choice(["x", None, "z"]), churn))
-    train = spark.createDataFrame(rows, "id string, size double, age double, colour string, shape string, town string, label double")
-    pipeline, numeric = prep.build_pipeline(NUMERIC, CATEGORICAL, None, False)
-    stages = pipeline.fit(train)
-    assembler = prep.assemble(numeric.fitted, CATEGORICAL)
-    indexers = [s for s in stages.stages if s.__class__.__name__ == "StringIndexerModel"]
-    return train, PipelineModel(stages=[*stages.stages, assembler]), prep.slot_sources(numeric.fitted, indexers, CATEGORICAL)
-
-
-def test_slots_cover_the_vector_and_unseen_categories_are_zeros(spark, prepared):
-    _, stages, slots = prepared
-    new = spark.createDataFrame([("n", 0.5, 1.0, "new", "new", "new")], "id string, size double, age double, colour string, shape string, town string")
-    vector = stages.transform(new).first()["features"].toArray()
-    assert len(vector) == len(slots) == 2 + 1 + 4 + 3 + 3
-    assert vector[3:].tolist() == [0.0] * 10
-
-
-def explained(spark, prepared, classifier, folder):
-    train, stages, slots = prepared
-    rows = stages.transform(train)
-    model = classifier.setFeaturesCol("features").setLabelCol("label").fit(rows)
-    whole = PipelineModel(stages=[*stages.stages, model])
-    whole.save(folder)
-    return rows, model, slots, explain.classifier_dir(folder, whole)
-
-
-def check_sums(rows, model, contributions):
-    odds = {r["id"]: math.log(r["p"] / (1 - r["p"])) for r in model.transform(rows).select(
-        "id", vector_to_array("probability")[1].alias("p")).collect()}
-    sums = contributions.groupBy("id").agg((F.sum("contribution") + F.first("bias")).alias("s")).collect()
-    assert len(sums) == 400 and all(abs(r["s"] - odds[r["id"]]) < 1e-6 for r in sums)
-    strongest = contributions.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("a")).orderBy(F.desc("a")).first()
-    assert strongest["feature"] == "shape"
-
-
-def test_boosted_trees(spark, prepared, tmp_path):
-    rows, model, slots, stage = explained(spark, prepared, GBTClassifier(maxIter=5, maxDepth=3, seed=1), str(tmp_path / "m"))
-    assert explain.gain_importance(spark, stage, slots).orderBy("rank").first()["original_feature"] == "shape"
-    check_sums(rows, model, explain.explain_trees(rows, explain.tree_arrays(spark, stage), slots, 2.0))
+    return spark.createDataFrame(rows, "id string, size double, age double, colour string, shape string, town string, churn int")
 
 
-def test_random_forest(spark, prepared, tmp_path):
-    forest = RandomForestClassifier(numTrees=6, maxDepth=3, seed=1)
-    rows, model, slots, stage = explained(spark, prepared, forest, str(tmp_path / "m"))
-    trees = [t | {"weight": 1 / 6} for t in explain.tree_arrays(spark, stage, shares=True)]
-    check_sums(rows, model, explain.explain_trees(rows, trees, slots, 1.0, chances=True))
+@pytest.fixture(scope="module")
+def encoding(train):
+    return prep.encoding(train, NUMERIC, CATEGORICAL)
+
+
+def test_sources_cover_the_numbers_and_unseen_categories_are_zeros(spark, encoding):
+    new = spark.createDataFrame([("n", 0.5, None, "new", "new", "new")], "id string, size double, age double, colour string, shape string, town string")
+    numbers = new.select(encoding.column().alias("x")).first()["x"]
+    assert len(numbers) == len(encoding.sources) == 2 + 2 + 4 + 3 + 3
+    assert numbers[0] == 0.5 and math.isnan(numbers[1]) and numbers[2:4] == [0.0, 1.0]
+    assert numbers[4:] == [0.0] * 10
+
+
+@pytest.mark.parametrize("name", sorted(FAMILIES))
+def test_contributions_add_up_and_find_the_planted_feature(spark, train, encoding, name):
+    rows = search.labelled_rows(train.withColumn("fold", F.lit(1)), encoding).value
+    model, _ = FAMILIES[name].fit(SETTINGS[name], rows.x, rows.y, seed=1)
+    data = learners.as_bytes(model)
+    assert explain.importance(spark, data, encoding).orderBy("rank").first()["original_feature"] == "shape"
+    parts = explain.contributions(train, data, encoding)
+    chances = {r["id"]: min(max(r["score"], 1e-12), 1 - 1e-12)  # trees can vote as one, for which log-odds are infinite
+               for r in search.scored(train, encoding, {search.FINAL: data}, ["id"]).collect()}
+    odds = {i: math.log(p) - math.log1p(-p) for i, p in chances.items()}
+    sums = parts.groupBy("id").agg((F.sum("contribution") + F.first("bias")).alias("s")).collect()
+    assert len(sums) == 400 and all(abs(r["s"] - odds[r["id"]]) < 1e-6 for r in sums)
+    strongest = parts.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("a")).orderBy(F.desc("a")).first()
+    assert strongest["feature"] == "shape"
 
 
-def test_logistic_regression(spark, prepared, tmp_path):
-    rows, model, slots, _ = explained(spark, prepared, LogisticRegression(regParam=0.01), str(tmp_path / "m"))
-    check_sums(rows, model, explain.explain_linear(rows, model.coefficients.toArray().tolist(), model.intercept, slots))
+@pytest.mark.parametrize("family", [LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_SHALLOW, BOOSTED_DEEP], ids=lambda f: f.name)
+def test_search_compares_all_draws_and_beats_the_churn_rate(spark, train, encoding, family):
+    small = Family(family.name, family.space | ({"n_estimators": [10, 20]} if "n_estimators" in family.space else {}), 3)
+    folds = splits.stratified_folds(train, 2, 42)
+    rows, seeds = search.labelled_rows(folds, encoding), {1: 43, 2: 44}
+    draws = search.searched(spark, small, rows, seeds).collect()
+    assert sorted((r["fold"], r["draw"]) for r in draws) == [(f, d) for f in (1, 2) for d in (1, 2, 3)]
+    for fold in (1, 2):
+        ranked = sorted((r for r in draws if r["fold"] == fold), key=lambda r: r["rank"])
+        assert [(-r["mean_ap"], r["draw"]) for r in ranked] == sorted((-r["mean_ap"], r["draw"]) for r in ranked)
+    best = {r["fold"]: r["params"] for r in draws if r["rank"] == 1}
+    models = {r["fold"]: bytes(r["model"]) for r in search.fitted(spark, small, rows, best, seeds).collect()}
+    found = search.scored(folds, encoding, models, ["id", "churn"]).toPandas()
+    assert len(found) == 400 and found["score"].between(0, 1).all()
+    assert learners.average_precision(found["churn"].to_numpy(), found["score"].to_numpy()) > 1.5 * found["churn"].mean()
+
+
+def test_fits_never_read_the_fold_they_leave_out():
+    rng = np.random.default_rng(0)
+    x, fold = rng.normal(size=(90, 4)), np.arange(90) % 3
+    y = (rng.random(90) < 0.4).astype(float)
+    changed = np.where((fold == 1)[:, None], 99.0, x)
+    scores = [search.inner_score(BOOSTED_DEEP, SETTINGS["lightgbm"], search.LabelledRows(v, y, fold), 1, 0, 7)
+              for v in (x, changed)]
+    assert scores[0] == scores[1]
+
+
+def test_task_average_precision_equals_the_distributed_one(spark):
+    y, score = np.array([1, 0, 1, 0, 0, 1.0]), np.array([0.9, 0.9, 0.5, 0.5, 0.2, 0.1])
+    table = spark.createDataFrame([("m", int(a), float(b)) for a, b in zip(y, score)], "model string, y_true int, oof_proba double")
+    whole = metrics.ranking_areas(metrics.curve_points(table)).first()["average_precision"]
+    assert learners.average_precision(y, score) == pytest.approx(whole) == pytest.approx((0.5 + 0.5 + 0.5) / 3)
+    assert learners.average_precision(np.zeros(3), np.ones(3)) is None
+
+
+def test_trees_split_where_the_squared_error_falls_most():
+    x = np.array([[1.0, 5], [2, 5], [3, 6], [4, 6], [5, 5], [6, 6]])
+    y = np.array([0, 0, 0, 1, 1, 1.0])
+    bins, edges = learners.binned(x, 6)
+    tree, leaf = learners.grow(bins, -y, np.ones(6), np.ones(6), depth=1, min_leaf=1)
+    assert (tree["feature"][0], edges[0][tree["cut"][0]]) == (0, 3.5)
+    assert tree["value"].tolist() == [0.5, 0.0, 1.0] and leaf.tolist() == [1, 1, 1, 2, 2, 2]
