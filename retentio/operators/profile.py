@@ -444,15 +444,23 @@ def _pearson(x: str, y: str) -> Column:
 
 def spearman_to_target(train: DataFrame, features: Sequence[str] | None = None,
                        label: str = spec.LABEL) -> DataFrame:
-    """Rank correlation of each numeric feature with the label, strongest first."""
+    """Rank correlation of each numeric feature with the 0/1 label, strongest first.
+
+    Rows are counted per distinct value before anything is ranked, so a common value is one
+    row. Ranks of a two-valued label are a straight line of the label, which leaves the
+    correlation as it is; average ranks have the mean (n + 1) / 2.
+    """
     feats = list(features) if features is not None else numeric_feature_columns(train, (label,))
-    long = (long_values(train, feats, keep=[label]).filter(F.col("value").isNotNull())
-            .withColumn("_y", F.col(label).cast("double")))
-    rx = _average_ranks(long, ["feature"], "value", "_rx")
-    ry = _average_ranks(long, ["feature"], "_y", "_ry")
-    joined = long.join(rx, ["feature", "value"]).join(F.broadcast(ry), ["feature", "_y"])
-    rho = joined.groupBy("feature").agg(
-        F.when(F.count(F.lit(1)) >= 2, _pearson("_rx", "_ry")).alias("rho"))
+    counts = (long_values(train, feats, keep=[label]).filter(F.col("value").isNotNull() & F.col(label).isNotNull())
+              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_m"), F.sum(F.col(label).cast("long")).alias("_p")))
+    totals = counts.groupBy("feature").agg(F.sum("_m").alias("_n"), F.sum("_p").alias("_pos"))
+    n, pos = F.col("_n"), F.col("_pos")
+    # One totals row per feature.
+    away = (running_sums(counts, ["feature"], ["value"], ["_m"]).join(F.broadcast(totals), "feature")
+            .withColumn("_d", F.col("cum__m") - (F.col("_m") - 1) / 2.0 - (n + 1) / 2.0))
+    sums = away.groupBy("feature", "_n", "_pos").agg(F.sum(F.col("_p") * F.col("_d")).alias("_xy"),
+                                                     F.sum(F.col("_m") * F.col("_d") * F.col("_d")).alias("_xx"))
+    rho = sums.select("feature", F.try_divide("_xy", F.sqrt(F.col("_xx") * pos * ((n - pos) / n))).alias("rho"))
     names = train.sparkSession.createDataFrame([(f,) for f in feats], "feature string")
     out = names.join(rho, "feature", "left")
     w = Window.partitionBy().orderBy(F.abs("rho").desc_nulls_last(), F.col("feature").asc())
