@@ -22,7 +22,8 @@ DISTINCT_RSD = 0.005
 
 def approx_distinct_ids(client_raw: DataFrame, price_raw: DataFrame, key: str = spec.ID) -> DataFrame:
     """Approximate distinct ids in each table and in both."""
-    both = client_raw.select(key).join(price_raw.select(key), key, "left_semi")
+    # Distinct ids first, so that an id with many price rows is combined before it is shuffled.
+    both = client_raw.select(key).distinct().join(price_raw.select(key).distinct(), key, "left_semi")
     rows = [
         client_raw.agg(F.approx_count_distinct(key, DISTINCT_RSD).alias("n"))
         .select(F.lit("client_ids").alias("measure"), F.col("n").alias("approx_count")),

@@ -89,6 +89,17 @@ def collapse_versions(typed: DataFrame, keys: Sequence[str],
     return clean, conflicting, counts
 
 
+# Tasks over which the rows of one conflicting key are spread.
+KEY_PARTS = 64
+
+
+def rows_of(rows: DataFrame, picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with the picked keys, copies included; no key lands whole in one task."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("_part")
+    spread = rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(KEY_PARTS)).cast("int"))
+    return spread.join(picked.select(*keys, parts), [*keys, "_part"], "left_semi").select(*rows.columns)
+
+
 def _report(table: str, counts: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Long report: one (table_name, metric, value) row per measure."""
     total = F.coalesce(F.col("total_rows"), F.lit(0))
@@ -107,7 +118,7 @@ def _report(table: str, counts: DataFrame, quarantined: DataFrame) -> DataFrame:
 def ingest_client(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = _as_is) -> Ingested:
     typed = type_client(raw)
     clean, conflicting, counts = collapse_versions(typed, [spec.ID], keep)
-    quarantine = (typed.join(conflicting, [spec.ID], "left_semi")
+    quarantine = (rows_of(typed, conflicting, [spec.ID])
                   .withColumn("reason", F.lit("conflicting versions")))
     return Ingested(clean, quarantine, _report("client_data", counts, quarantine))
 
@@ -118,7 +129,7 @@ def ingest_price(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = _as_is
     clean, conflicting, counts = collapse_versions(dated, ["id", "price_date"], keep)
     quarantine = (typed.filter(F.col("price_date").isNull())
                   .withColumn("reason", F.lit("no valid date"))
-                  .unionByName(dated.join(conflicting, ["id", "price_date"], "left_semi")
+                  .unionByName(rows_of(dated, conflicting, ["id", "price_date"])
                                .withColumn("reason", F.lit("conflicting versions"))))
     return Ingested(clean, quarantine, _report("price_data", counts, quarantine))
 

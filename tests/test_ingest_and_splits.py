@@ -73,3 +73,9 @@ def test_folds_are_balanced_per_class(spark):
     assert sorted(sizes.values()) == [20] * 5 + [180] * 5
     again = splits.stratified_folds(_customers(spark, parts=5), k=5)
     assert folds.select("id", "fold").exceptAll(again.select("id", "fold")).isEmpty()
+
+
+def test_rows_of_picked_keys_keep_every_copy(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 3)] * 50, "id string, n int")
+    found = ingest.rows_of(rows, spark.createDataFrame([("a",), ("c",)], "id string"), ["id"])
+    assert sorted((r["id"], r["n"]) for r in found.collect()) == [("a", 1)] * 100 + [("a", 2)] * 50
