@@ -46,6 +46,27 @@ PEER_FEATURES = ["cons_12m", "cons_last_month", "net_margin", "pow_max", "contra
                  "days_until_contract_end", "days_until_renewal",
                  "recent_consumption_change_log", "off_peak_energy_recent_change_rate"]
 
+# Profiled features by group, with the names that reports show.
+CATALOG = {
+    "customer": {
+        "has_gas": "Gas customer", "channel_sales": "Sales channel", "origin_up": "First campaign",
+        "nb_prod_act": "Active products", "num_years_antig": "Years as customer"},
+    "consumption and margin": {
+        "cons_12m": "Electricity use, 12 months", "cons_gas_12m": "Gas use, 12 months",
+        "cons_last_month": "Electricity use, last month", "forecast_cons_12m": "Forecast use, 12 months",
+        "net_margin": "Net margin", "pow_max": "Subscribed power"},
+    "contract lifecycle": {
+        "contract_end_within_3m": "Contract ends within 3 months", "contract_tenure_days": "Days since contract start",
+        "days_until_contract_end": "Days to contract end", "days_until_renewal": "Days to renewal",
+        "renewal_within_3m": "Renewal within 3 months", "contract_age_ratio": "Share of contract elapsed"},
+    "change signals": {
+        "recent_consumption_change_log": "Recent change in use",
+        "off_peak_energy_recent_change_rate": "Recent change in energy price",
+        "off_peak_power_recent_change_rate": "Recent change in power price",
+        "forecast_off_peak_energy_change": "Forecast change in energy price",
+        "forecast_off_peak_power_change": "Forecast change in power price"},
+}
+
 
 def rate_triple(label: str = spec.LABEL) -> list[Column]:
     return [F.count(F.lit(1)).cast("long").alias("customer_count"),
@@ -106,6 +127,25 @@ def dataset_overview(client_raw: DataFrame, price_raw: DataFrame, clean: DataFra
                                    ("train_customers", F.col("n") - test)])))
 
 
+def feature_catalog(table: DataFrame) -> DataFrame:
+    """One row per feature of ``CATALOG``: its names, share of nulls and range (none for categories)."""
+    entries = [(f, label, group) for group, members in CATALOG.items() for f, label in members.items()]
+    row = table.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(f).isNull()).alias(f"{f}__null") for f, _, _ in entries],
+                    *[agg(F.col(f).cast("double")).alias(f"{f}__{agg.__name__}") for f, _, _ in entries
+                      if f not in CATEGORY_FEATURES for agg in (F.min, F.max)])
+
+    def entry(f: str, label: str, group: str) -> Column:
+        numeric = f not in CATEGORY_FEATURES
+        low, high = (F.col(f"{f}__{end}") if numeric else F.lit(None).cast("double") for end in ("min", "max"))
+        return F.struct(
+            F.lit(f).alias("feature"), F.lit(label).alias("feature_label"), F.lit(group).alias("feature_group"),
+            F.lit("numeric" if numeric else "categorical").alias("feature_type"),
+            F.coalesce(F.try_divide(F.col(f"{f}__null"), F.col("_n")), F.lit(0.0)).alias("missing_rate"),
+            low.alias("min_value"), high.alias("max_value"))
+
+    return row.select(F.explode(F.array(*[entry(*e) for e in entries])).alias("r")).select("r.*")
+
+
 def label_distribution(model: DataFrame) -> DataFrame:
     """Count and share per class overall and per split; zero cells kept."""
     aggs = []

@@ -35,6 +35,20 @@ def ingest_price_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean").select(*[n for n, _ in spec.PRICE_RAW_COLUMNS])
 
 
+def ingest_csv_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Loads ``client_data.csv`` and ``price_data.csv`` (files or folders of them) below ``export_dir``.
+
+    Writes both typed tables with their quarantines and reports, and returns the
+    customers. A column missing in either file fails the job before anything is written.
+    """
+    clients = tables.read_client_raw(spark, export_dir, "csv")
+    prices = tables.read_price_raw(spark, export_dir, "csv")
+    out = job_folder(spark, export_dir, "ingest_csv_exports")
+    ingest.write_ingested(ingest.ingest_client(clients, materialize), f"{out}/client_data")
+    ingest.write_ingested(ingest.ingest_price(prices, materialize), f"{out}/price_data")
+    return spark.read.parquet(f"{out}/client_data/clean").select(*[n for n, _ in spec.CLIENT_RAW_COLUMNS])
+
+
 # ------------------------------------------------------------------ quality
 
 def key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,6 +175,11 @@ def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
         ingest.clean_clients(spark, source_dir), mt.baseline_model_table(spark, source_dir))
 
 
+def feature_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label, group, type, missing share and range of the profiled features over all customers."""
+    return profile.feature_catalog(mt.contract_date_model_table(spark, source_dir))
+
+
 def label_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.label_distribution(mt.baseline_model_table(spark, source_dir))
 

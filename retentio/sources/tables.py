@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio import spec
@@ -29,13 +29,33 @@ def require_columns(df: DataFrame, required: Sequence[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+# Header row, quoted fields that may hold line breaks, a quote inside doubled; no white space is cut.
+CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Fields that exports write for a missing value.
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+               "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def _from_text(name: str, typ: str) -> Column:
+    c = F.col(name)
+    if name == spec.ID:
+        return c
+    c = F.when(~c.isin(*NULL_TOKENS), c)
+    if typ == "string":
+        return c
+    number = c.try_cast("double")
+    return number if typ == "double" else F.when(number == F.floor(number), number).try_cast(typ)
+
+
 def read_declared(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
                   fmt: str = "parquet", what: str | None = None) -> DataFrame:
     """Reads ``path`` and returns exactly ``columns`` with their declared types.
 
-    Parquet columns are cast to the declared type. CSV is read as text (with an
-    explicit list of null tokens) and converted with ``try_cast``, so an unreadable
-    number becomes null instead of failing the job.
+    Parquet columns are cast to the declared type. CSV is read as text, found by column
+    name: a field of ``NULL_TOKENS`` is null except in the id, all other text stays as it
+    is, and numbers are converted so that 3 and 3.0 both give 3 and an unreadable one null.
     """
     names = [n for n, _ in columns]
     if fmt == "parquet":
@@ -43,18 +63,9 @@ def read_declared(spark: SparkSession, path: str, columns: Sequence[tuple[str, s
         require_columns(df, names, what or path)
         return df.select(*[F.col(n).cast(t).alias(n) for n, t in columns])
     if fmt == "csv":
-        df = (spark.read.option("header", True).option("encoding", "UTF-8")
-              .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+        df = spark.read.options(**CSV).csv(path)
         require_columns(df, names, what or path)
-        null_tokens = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
-        out = []
-        for n, t in columns:
-            c = F.col(n)
-            if t == "string":
-                out.append(c.alias(n))
-            else:
-                out.append(F.when(c.isin(*null_tokens), None).otherwise(c.try_cast(t)).alias(n))
-        return df.select(*out)
+        return df.select(*[_from_text(n, t).alias(n) for n, t in columns])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
