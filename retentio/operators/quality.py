@@ -216,18 +216,6 @@ def duplicate_columns(df: DataFrame, columns: Sequence[str], key: str = spec.ID)
     return spark.createDataFrame(sorted(found.items(), key=lambda kv: cols.index(kv[0])), schema)
 
 
-def stage_reconciliation(before: DataFrame, after: DataFrame, key: str = spec.ID,
-                         label: str = spec.LABEL) -> DataFrame:
-    """Ids missing from or added by a stage, and ids whose label changed."""
-    b = before.select(key, F.col(label).alias("_lb"), F.lit(True).alias("_b"))
-    a = after.select(key, F.col(label).alias("_la"), F.lit(True).alias("_a"))
-    j = b.join(a, key, "full")
-    return j.agg(F.count_if(F.col("_a").isNull()).alias("missing_ids"),
-                 F.count_if(F.col("_b").isNull()).alias("extra_ids"),
-                 F.count_if(F.col("_a") & F.col("_b") & ~F.col("_la").eqNullSafe(F.col("_lb")))
-                 .alias("label_mismatches"))
-
-
 def validate_prediction_store(scores: DataFrame, model: str = "model", key: str = spec.ID,
                               score: str = "oof_proba", label: str = "y_true") -> DataFrame:
     """Per model: row count, repeated ids, scores outside [0, 1], and whether both classes occur."""
@@ -317,9 +305,9 @@ def split_integrity(table: DataFrame, expected_ids: DataFrame, numeric: Sequence
     return report.withColumn("valid", ok)
 
 
-def stage_reconciliation_report(before: DataFrame, after: DataFrame, key: str = spec.ID,
-                                label: str = spec.LABEL) -> DataFrame:
-    """``stage_reconciliation`` plus the ids both stages share and a ``consistent`` flag."""
+def stage_reconciliation(before: DataFrame, after: DataFrame, key: str = spec.ID,
+                         label: str = spec.LABEL) -> DataFrame:
+    """Ids that both stages share, that one lost or added, and whose label changed; ``consistent`` if none did."""
     b = before.select(key, F.col(label).alias("_lb"), F.lit(True).alias("_b"))
     a = after.select(key, F.col(label).alias("_la"), F.lit(True).alias("_a"))
     j = b.join(a, key, "full")

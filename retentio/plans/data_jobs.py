@@ -157,8 +157,8 @@ def split_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline table and the contract-date table built on it hold the same
     customers with the same labels."""
-    return quality.stage_reconciliation_report(mt.baseline_model_table(spark, source_dir),
-                                               mt.contract_date_model_table(spark, source_dir))
+    return quality.stage_reconciliation(mt.baseline_model_table(spark, source_dir),
+                                        mt.contract_date_model_table(spark, source_dir))
 
 
 def training_contract(spark: SparkSession, source_dir: str) -> DataFrame:

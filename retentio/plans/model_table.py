@@ -61,16 +61,6 @@ def attach_contract_dates(baseline: DataFrame, clients: DataFrame,
     return base.join(dates, spec.ID, "left").select(*CONTRACT_DATE_COLUMNS)
 
 
-def source_signature(spark: SparkSession, source_dir: str) -> tuple:
-    """Changes whenever a raw table does; read by Spark, so any store will do."""
-    files = [spark.read.parquet(tables.table_path(source_dir, name)).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_modification_time").alias("changed")).distinct()
-        for name in ("client_data", "price_data")]
-    return tuple(files[0].unionByName(files[1]).agg(
-        F.count("*"), F.sum("size"), F.max("changed").cast("double")).first())
-
-
 _BUILT: dict[tuple, str] = {}
 
 
@@ -78,17 +68,11 @@ def _read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
-def check_split_integrity(table: DataFrame) -> dict:
-    """Splits are disjoint, every row has a valid split, and no id repeats."""
-    row = table.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(spec.ID).alias("ids"),
-        F.count_if(~F.col(spec.SPLIT).isin("train", "test") | F.col(spec.SPLIT).isNull())
-        .alias("bad_split")).first()
-    result = row.asDict()
-    if result["rows"] != result["ids"] or result["bad_split"]:
-        raise StageCheckError(f"split integrity failed: {result}")
-    return result
+def check_split(table: DataFrame, expected: DataFrame) -> None:
+    """Fails unless the table holds each expected customer exactly once, in train or in test."""
+    report = quality.split_integrity(table, expected, [f for f in spec.NUMERIC_FEATURES if f in table.columns]).first()
+    if not report["valid"]:
+        raise StageCheckError(f"split integrity failed: {report.asDict()}")
 
 
 def _timeframe_name(tf: spec.Timeframe) -> str:
@@ -103,7 +87,7 @@ def baseline_model_table(spark: SparkSession, source_dir: str,
     Side outputs next to it: customers without history before R, and the
     gross-versus-net margin closeness share on train.
     """
-    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, source_signature(spark, source_dir))
+    key = (spark.sparkContext.applicationId, source_dir, "baseline", tf, tables.source_signature(spark, source_dir))
     out = job_folder(spark, source_dir, f"baseline_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], BASELINE_COLUMNS)
@@ -112,8 +96,9 @@ def baseline_model_table(spark: SparkSession, source_dir: str,
     built = build_baseline(clients, prices, tf)
     built.table.write.mode("overwrite").partitionBy(spec.SPLIT).parquet(f"{out}/table")
     table = _read_table(spark, f"{out}/table", BASELINE_COLUMNS)
-    check_split_integrity(table)
     built.missing_history.write.mode("overwrite").parquet(f"{out}/missing_history")
+    missing = spark.read.parquet(f"{out}/missing_history")
+    check_split(table, clients.join(missing, spec.ID, "left_anti"))
     train = table.filter(F.col(spec.SPLIT) == "train").select(spec.ID)
     quality.near_equal_columns(train.join(clients, spec.ID, "inner"),
                                "margin_gross_pow_ele", "margin_net_pow_ele") \
@@ -127,7 +112,7 @@ def contract_date_model_table(spark: SparkSession, source_dir: str,
     """Builds the 37-feature table on top of the baseline table, checks it, writes it
     partitioned by split and returns it read back."""
     key = (spark.sparkContext.applicationId, source_dir, "contract_date", tf,
-           source_signature(spark, source_dir))
+           tables.source_signature(spark, source_dir))
     out = job_folder(spark, source_dir, f"contract_date_model_table/{_timeframe_name(tf)}")
     if key in _BUILT:
         return _read_table(spark, _BUILT[key], CONTRACT_DATE_COLUMNS)
@@ -137,7 +122,7 @@ def contract_date_model_table(spark: SparkSession, source_dir: str,
     extended.write.mode("overwrite").partitionBy(spec.SPLIT).parquet(f"{out}/table")
     table = _read_table(spark, f"{out}/table", CONTRACT_DATE_COLUMNS)
     recon = quality.stage_reconciliation(baseline, table).first()
-    if recon["missing_ids"] or recon["extra_ids"] or recon["label_mismatches"]:
+    if not recon["consistent"]:
         raise StageCheckError(f"contract-date table does not match the baseline: {recon.asDict()}")
     empty = table.agg(F.count_if(F.coalesce(*[F.col(c).cast("double") for c in
                                               spec.CONTRACT_DATE_FEATURES]).isNull())

@@ -18,7 +18,7 @@ from retentio import spec
 from retentio.modeling import explain, learners, prep, search
 from retentio.modeling.families import (BOOSTED_DEEP, BOOSTED_SHALLOW, FAMILIES, LOGISTIC_REGRESSION,
                                         RANDOM_FOREST, Family)
-from retentio.operators import metrics, scoring, splits
+from retentio.operators import metrics, quality, scoring, splits
 from retentio.operators.ordering import exact_quantiles
 from retentio.operators.profile import long_values
 from retentio.plans import evaluation
@@ -85,18 +85,11 @@ def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ training
 
-def check_training_input(train: DataFrame, features=tuple(spec.MODEL_FEATURES)) -> None:
-    """37 features, unique ids, a 0/1 label with both classes, non-empty input."""
-    missing = [f for f in features if f not in train.columns]
-    extra = [c for c in train.columns if c not in (*features, spec.ID, spec.LABEL, spec.SPLIT)]
-    if missing or extra:
-        raise FeatureMismatchError(f"missing features {missing}, unexpected columns {extra}")
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(spec.ID).alias("ids"),
-                    F.count_if(F.col(spec.LABEL) == 1).alias("pos"),
-                    F.count_if(F.col(spec.LABEL) == 0).alias("neg")).first()
-    if row["n"] == 0 or row["n"] != row["ids"] or row["n"] != row["pos"] + row["neg"] \
-            or not row["pos"] or not row["neg"]:
-        raise ValueError(f"training input fails its checks: {row.asDict()}")
+def check_training_input(train: DataFrame) -> None:
+    """Fails with every violation of the training input contract at once."""
+    report = quality.training_contract(train, spec.MODEL_FEATURES).first()
+    if not report["valid"]:
+        raise ValueError(f"training input fails its checks: {report.asDict()}")
 
 
 _TRAINED: dict[tuple, dict] = {}
@@ -112,7 +105,7 @@ def run_family(spark: SparkSession, source_dir: str, family: Family) -> dict:
     Writes every search's settings, the models, the out-of-fold scores, the fold report
     and the tuning record below the job folder, and returns that folder and the record.
     """
-    key = (spark.sparkContext.applicationId, source_dir, family.name, mt.source_signature(spark, source_dir))
+    key = (spark.sparkContext.applicationId, source_dir, family.name, tables.source_signature(spark, source_dir))
     if key in _TRAINED:
         return _TRAINED[key]
     train = _train(spark, source_dir)
@@ -216,7 +209,7 @@ _BUNDLES: dict[tuple, dict] = {}
 
 def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     """Saves the champion family's refitted model with its scoring metadata."""
-    key = (spark.sparkContext.applicationId, source_dir, mt.source_signature(spark, source_dir))
+    key = (spark.sparkContext.applicationId, source_dir, tables.source_signature(spark, source_dir))
     if key in _BUNDLES:
         return _BUNDLES[key]
     oof = tables.read_oof_scores(spark, source_dir)

@@ -15,6 +15,7 @@ holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from retentio import spec
 from retentio.functions.columns import finite_or_null, strict_date
+from retentio.session import job_folder
 from retentio.sources import tables
 
 
@@ -134,14 +136,29 @@ def ingest_price(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = _as_is
     return Ingested(clean, quarantine, _report("price_data", counts, quarantine))
 
 
+_CLEAN: dict[tuple, str] = {}
+
+
+def _written_once(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Reads the clean table that this application wrote; writes it first if there is none or the raw table changed."""
+    key = (spark.sparkContext.applicationId, source_dir, name, tables.source_signature(spark, source_dir, [name]))
+    if key not in _CLEAN:
+        path = f"{job_folder(spark, source_dir, 'clean')}/{name}/{uuid.uuid4().hex}"
+        build().write.parquet(path)
+        _CLEAN[key] = path
+    return spark.read.parquet(_CLEAN[key])
+
+
 def clean_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed customers, one row per id, conflicting ids left out."""
-    return ingest_client(tables.read_client_raw(spark, source_dir)).clean
+    """Typed customers, one row per id, conflicting ids left out; ingested once per application."""
+    return _written_once(spark, source_dir, "client_data",
+                         lambda: ingest_client(tables.read_client_raw(spark, source_dir)).clean)
 
 
 def clean_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed price rows, one per (id, price_date), undated and conflicting rows left out."""
-    return ingest_price(tables.read_price_raw(spark, source_dir)).clean
+    """Typed price rows, one per (id, price_date), undated and conflicting rows left out; ingested once."""
+    return _written_once(spark, source_dir, "price_data",
+                         lambda: ingest_price(tables.read_price_raw(spark, source_dir)).clean)
 
 
 def write_ingested(result: Ingested, out_dir: str) -> None:

@@ -67,17 +67,17 @@ def test_split_integrity_empty_table_is_not_valid(spark):
     assert got["rows"] == 0 and got["valid"] is False
 
 
-def test_stage_reconciliation_report(spark):
+def test_stage_reconciliation(spark):
     # Made up for the test: one lost id, one new id, one relabelled id, one null label
     # on both sides (not a mismatch) and one null label on one side only.
     before = spark.createDataFrame(
         [("a", 0), ("b", 1), ("c", 0), ("d", None), ("e", None)], "id string, churn int")
     after = spark.createDataFrame(
         [("a", 0), ("c", 1), ("d", None), ("e", 1), ("z", 0)], "id string, churn int")
-    got = quality.stage_reconciliation_report(before, after).first().asDict()
+    got = quality.stage_reconciliation(before, after).first().asDict()
     assert got == {"before_rows": 5, "after_rows": 5, "matched_ids": 4, "missing_ids": 1,
                    "extra_ids": 1, "label_mismatches": 2, "consistent": False}
-    same = quality.stage_reconciliation_report(before, before).first()
+    same = quality.stage_reconciliation(before, before).first()
     assert same["consistent"] is True
 
 
