@@ -84,7 +84,13 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
             None, "", line + "\n" + line]
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeats(table(spark, rows)).collect()}
     assert [got[i] for i in range(9)] == [
-        (rows[0], 0), ("", 1), ("", 1), ("", 1), (rows[4], 0), (rows[5], 0), (None, 0), ("", 0), ("", 2)]
+        (rows[0], 0), ("", 1), ("", 1), ("", 1), ("too short here", 1), (rows[5], 0), (None, 0), ("", 0), ("", 2)]
+
+
+def test_short_repeated_lines_go(spark):
+    rows = ["Contents\n\none two\n你好世界。", "one  two\n\nown line", "你好世界。\n \nContents", "\n\n"]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeats(table(spark, rows)).collect()}
+    assert [got[i] for i in range(4)] == [(rows[0], 0), ("\nown line", 1), (" ", 2), (rows[3], 0)]
 
 
 def test_base_counts_of_quality_rules(spark, texts):
