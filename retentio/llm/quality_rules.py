@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are set so that few good documents of any stratum are lost.
 
-Every rule rejects documents with a measure above a cutoff. Candidate cutoffs are fixed
-beforehand; a labelled holdout shows how many good documents each would reject, and the
-exact binomial tail tells whether that can be chance. Only cutoffs proven at a level that
-is divided by the number of all tests are used, so that the guarantee holds for all
-strata and rules together. Everything is DataFrame code.
+Every rule rejects documents with a measure above a cutoff. One series of steps, fixed
+beforehand, tightens the rules together from lenient to strict. A labelled holdout shows
+how many good documents all rules reject together at each step, and the exact binomial tail
+tells whether that can be chance. The steps before the first unproven one are used. A step
+is only tested if all before it are proven, so each test may use a stratum's full risk and
+error, and the guarantee still holds for all rules together. Everything is DataFrame code.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ CUTOFFS = {
     "upper_share": (0.2, 0.35, 0.5, 0.7),
     "few_kinds_share": (0.5, 0.65, 0.8, 0.9),
 }
+#: Rules and cutoffs in the order in which they are added: each rule's most lenient cutoffs first.
+STEPS = [(rule, float(cutoff)) for _, rule, cutoff in sorted(
+    ((k / len(cutoffs), rule, c) for rule, cutoffs in CUTOFFS.items() for k, c in enumerate(cutoffs[::-1], 1)),
+    key=lambda step: step[0])]
 
 
 def _repeated_words(items: Column) -> Column:
@@ -106,23 +111,24 @@ def most_rejections(n: Column, risk: float, level: float) -> Column:
     return F.aggregate(count_to((F.ceil(n * risk) + 1).cast("int")), start, add, lambda s: s["most"])
 
 
-def proven_cutoffs(labelled: DataFrame, stratum: str, risk: float, error: float, tests: int | None = None) -> DataFrame:
-    """Rows ``(stratum, rule, cutoff)``: the strictest proven cutoff of each rule, if any.
+def first_step() -> Column:
+    """Number of the first of ``STEPS`` that rejects a document by its ``measures``; null if none does."""
+    return F.coalesce(*(F.when(F.col(f"measures.{rule}") > cutoff, F.lit(k)) for k, (rule, cutoff) in enumerate(STEPS)))
 
-    ``labelled`` holds the measures of good documents only. The risk is shared among the
-    rules, and the error among all tests: strata, rules and cutoffs.
+
+def proven_steps(labelled: DataFrame, stratum: str, risk: float, error: float) -> DataFrame:
+    """Rows ``(stratum, proven)``: how many of ``STEPS`` are proven, from the first one on.
+
+    ``labelled`` holds the ``step`` of good documents only, see ``first_step``. The error is
+    shared among the strata. Losses only grow from step to step, so the steps within the
+    bound are those before the first failure.
     """
-    grid = [(rule, float(c)) for rule, cutoffs in CUTOFFS.items() for c in cutoffs]
     strata = labelled.select(stratum).distinct().count()
-    level = error / max(1, tests or strata * len(grid))
-    above = [F.sum((F.col(f"measures.{rule}") > c).cast("long")).alias(f"_{k}") for k, (rule, c) in enumerate(grid)]
-    counts = labelled.groupBy(stratum).agg(F.count("*").alias("n"), *above)
-    tested = counts.select(
-        stratum, most_rejections(F.col("n"), risk / len(CUTOFFS), level).alias("most"),
-        F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"_{k}").alias("lost"))
-                            for k, (rule, c) in enumerate(grid)))).alias("t"))
-    return tested.where("t.lost <= most").groupBy(stratum, F.col("t.rule").alias("rule")).agg(
-        F.min("t.cutoff").alias("cutoff"))
+    lost = [F.count(F.when(F.col("step") <= k, 1)) for k in range(len(STEPS))]
+    counts = labelled.groupBy(stratum).agg(F.count("*").alias("n"), F.array(*lost).alias("lost"))
+    most = most_rejections(F.col("n"), risk, error / max(1, strata))
+    return counts.withColumn("most", most).select(
+        stratum, F.size(F.filter("lost", lambda x: x <= F.col("most"))).alias("proven"))
 
 
 def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
@@ -133,25 +139,20 @@ def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_c
     repeated runs. Of the good documents of any stratum that pass the base (``labels``:
     ``id_col``, ``quality`` 1), the rules reject at most the share ``risk``, with an error
     of at most ``error`` for all strata together. A stratum with too few labels to prove a
-    cutoff, or a null one without any, rejects nothing beyond the base. Null and empty
+    step (about 220 are needed with four strata), or a null one without any, rejects nothing
+    beyond the base. ``reason`` is the rule whose step rejects the document first. Null and empty
     texts fail the base.
     """
     found = measured(docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"),
                                  F.col(text_col).alias("text")))
     found = written(found.select(
         "id", F.coalesce("stratum", F.lit("")).alias("stratum"), "n_words", "word_chars", "n_symbols",
-        "n_dup_lines", "n_repeat_words", "measures",
+        "n_dup_lines", "n_repeat_words", first_step().alias("step"),
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed")))
     good = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()
-    cutoffs = proven_cutoffs(found.where("not base_failed").join(good, "id", "left_semi"), "stratum", risk, error)
-    rules: dict[str, dict[str, float]] = {}
-    for row in cutoffs.collect():  # a row for each stratum and rule at most
-        rules.setdefault(row["stratum"], {})[row["rule"]] = row["cutoff"]
-    reason = F.lit(None).cast("string")
-    for stratum, own in rules.items():
-        broken = F.coalesce(*(F.when(F.col(f"measures.{rule}") > cutoff, F.lit(rule)) for rule, cutoff in own.items()),
-                            F.lit(None).cast("string"))
-        reason = F.when(F.col("stratum") == stratum, broken).otherwise(reason)
-    return found.withColumn("reason", F.when(F.col("base_failed"), F.lit("base")).otherwise(reason)).select(
+    proven = proven_steps(found.where("not base_failed").join(good, "id", "left_semi"), "stratum", risk, error)
+    rule = F.get(F.array(*(F.lit(rule) for rule, _ in STEPS)), F.col("step"))
+    reason = F.when(F.col("base_failed"), F.lit("base")).when(F.col("step") < F.col("proven"), rule)
+    return found.join(F.broadcast(proven), "stratum", "left").withColumn("reason", reason).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", F.col("reason").isNull().alias("kept"), "reason")

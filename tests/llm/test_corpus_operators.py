@@ -124,6 +124,16 @@ def test_cutoffs_need_an_exact_binomial_proof(spark):
         assert r["most"] == most
 
 
+def test_few_hundred_labels_prove_quality_rules(spark):
+    # Made-up texts; every tenth one is full of symbols. "bb" has too few labels for a proof.
+    rng = random.Random(4)
+    rows = [" ".join(f"{w}%%$" if i % 10 == 0 else w for w in sentence(rng, 40).split()) for i in range(400)]
+    langs = ["bb" if i % 4 == 1 or i % 20 == 10 else "aa" for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(400)], "doc_id long, quality int")
+    got = {r["doc_id"]: (r["kept"], r["reason"]) for r in quality_rules.judged(table(spark, rows, langs), labels).collect()}
+    assert got == {i: (False, "symbol_share") if i % 10 == 0 and langs[i] == "aa" else (True, None) for i in range(400)}
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     got = {r["doc_id"]: r for r in fingerprints.edited_likeness(table(spark, texts)).collect()}
     assert len(got) == len(texts)
