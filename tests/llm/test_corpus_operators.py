@@ -80,7 +80,8 @@ def test_components_of_a_long_chain(spark):
 def test_repeated_and_nearly_repeated_lines_go(spark):
     line = "these are the terms under which all of this text may be used"
     rows = ["first own line of the first text\n" + line, line.replace("text", "work"), line.replace(" all", ""),
-            line + " freely", "too short here\ntoo short here", line.replace("terms", "rules").replace("used", "read"),
+            line + " freely", "too short here\ntoo short here",
+            line.replace("terms", "rules").replace("used", "read").replace("text", "tale"),
             None, "", line + "\n" + line]
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeats(table(spark, rows)).collect()}
     assert [got[i] for i in range(9)] == [
@@ -93,6 +94,33 @@ def test_short_repeated_lines_go(spark):
     assert [got[i] for i in range(4)] == [(rows[0], 0), ("\nown line", 1), (" ", 2), (rows[3], 0)]
 
 
+def word_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_near_lines_match_brute_force(spark):
+    rng, rows = random.Random(8), []
+    for size in (3, 4, 5, 6, 9, 10, 14, 15, 24, 40, 61):
+        line = sentence(rng, size, "abc").split()
+        for edits in (0, 1, 1, 2, 2, 3, 5, 8, 12, 13):
+            changed = list(line)
+            for _ in range(min(edits, size)):
+                at = rng.randrange(len(changed) + 1)
+                changed[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["a"], [sentence(rng, 1)]])
+            rows.append(" ".join(changed))
+    rng.shuffle(rows)
+    split = [WORD.findall(r) for r in rows]
+    gone = {i for i, a in enumerate(split) if a and any(
+        word_distance(a, b) <= max(len(a), len(b)) // 5 for b in split[:i] if b)}
+    got = line_dedup.without_repeats(table(spark, rows)).where("n_removed > 0").collect()
+    assert {r["doc_id"] for r in got} == gone and 30 < len(gone) < 100
+
+
 def test_base_counts_of_quality_rules(spark, texts):
     many = [*texts, "a b c d e f g h " * 9 + "\nx *\nx *", "#|< a"]
     got = quality_rules.judged(table(spark, many), spark.createDataFrame([], "doc_id long, quality int")).collect()
