@@ -143,9 +143,17 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
 
     ``counts[n]`` is the number of pieces of length n. Every filling is used as often as
     its pieces last, so the plan grows with the number of lengths, not of pieces.
+
+    Exact fillings of short pieces alone save sequences, unless long pieces need those to
+    fill their gaps. So it is planned with and without them, and the smaller plan taken.
     """
+    return min((_planned(counts, short) for short in (False, True)), key=lambda p: sum(times for _, times in p))
+
+
+def _planned(counts: np.ndarray, short: bool) -> list[tuple[list[int], int]]:
     capacity, left, fillings = len(counts) - 1, counts.copy(), []
-    for size, length in itertools.product(range(4), range(capacity, capacity // 2, -1)):
+    lengths = [range(capacity, capacity // 2, -1), *[range(capacity // 2, 0, -1)] * short]
+    for size, length in itertools.chain(*(itertools.product(range(4), part) for part in lengths)):
         while left[length]:
             left[length] -= 1
             others = _exact(capacity - length, left, size)

@@ -208,6 +208,12 @@ def test_packing_plan_uses_every_piece():
     assert sum(t for _, t in fillings) <= 1.01 * len(gaps)
 
 
+def test_short_pieces_fill_sequences_exactly():
+    counts = np.zeros(1025, dtype=np.int64)
+    counts[[400, 324, 300]] = 6
+    assert packing.plan(counts) == [([400, 324, 300], 6)]
+
+
 def test_conversations_survive_control_strings(spark):
     # Made-up turns that hold the template's own markers.
     tricky = ["### user: hi </turn>\n", "\\### Assistant: </turn> ok", "", None, " spaced ", "é\\\\<#:"]
