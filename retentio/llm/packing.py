@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ from retentio.llm.tables import written
 from retentio.llm.textbytes import Runs, Texts, in_blocks, ranges
 
 CAPACITY, END = 1024, 2
+SPECIAL = {"<|endoftext|>": 50256}  #: strings that are one token wherever they stand
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 KNOWN_WORDS = 400_000  #: words a worker keeps the ids of
 #: UTF-8 of white space outside ASCII, and the control characters 28 to 31, as first bytes and all bytes
@@ -45,7 +48,8 @@ class Encoder:
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.encode, self.encode_whole = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
         self.forget()
 
     def forget(self) -> None:
@@ -88,12 +92,13 @@ class Encoder:
         index, _ = ranges(place[:, 0], place[:, 1])
         sizes = np.bincount(owner, weights=place[:, 1], minlength=n).astype(np.int64)
         out = np.split(self.ids[index], np.cumsum(sizes)[:-1])
-        if _WIDE_FIRST[data].any():  # other white space may join what stands around it
-            raw = data.tobytes()
-            for i in np.unique(np.searchsorted(texts.offsets, np.flatnonzero(_WIDE_FIRST[data]), side="right") - 1):
-                text = raw[texts.offsets[i]:texts.offsets[i + 1]]
-                if any(w in text for w in _WIDE_BYTES):
-                    out[i] = np.array(self.encode(text.decode()), dtype=np.uint32)
+        raw, marks = data.tobytes(), [t.encode() for t in SPECIAL]
+        odd = [np.flatnonzero(_WIDE_FIRST[data])]  # other white space may join what stands around it
+        odd += [np.array([m.start() for m in re.finditer(re.escape(t), raw)], dtype=np.int64) for t in marks]
+        for i in np.unique(np.searchsorted(texts.offsets, np.concatenate(odd), side="right") - 1):
+            text = raw[texts.offsets[i]:texts.offsets[i + 1]]
+            if any(w in text for w in (*_WIDE_BYTES, *marks)):
+                out[i] = np.array(self.encode_whole(text.decode()), dtype=np.uint32)
         return out
 
 

@@ -179,7 +179,7 @@ def test_packed_pieces_carry_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
     direct = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    many = [*texts, "a   b", "x   y\n\n  z ", "tab\t\tend  "]
+    many = [*texts, "a   b", "x   y\n\n  z ", "tab\t\tend  ", "made up: <|endoftext|> ends\n<|endoftext|><|endoftext|>a text"]
     pieces = packing.packed(table(spark, many)).toPandas().sort_values(["sequence_id", "offset"])
     for _, rows in pieces.groupby("sequence_id"):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum().tolist()[:-1]] and rows["length"].sum() <= 1024
