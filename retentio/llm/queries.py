@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, toxicity)
+    fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, token_alignment, toxicity)
 from retentio.llm.tables import documents, written
 
 
@@ -69,3 +69,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_classifier.train(rows.join(labels, "id"))
     return quality_classifier.scored(rows, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual their pairs are."""
+    return token_alignment.summarized(token_alignment.aligned(documents(spark, source_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ def bounded_sample(df: DataFrame, key: str, by: str, rows: int) -> DataFrame:
     return df.where(unit_hash(key) < share)
 
 
+def tree_summed(vectors: DataFrame, zero: np.ndarray, depth: int = 4) -> np.ndarray:
+    """The sum of one binary column of vectors like ``zero``; only a few partial sums reach the driver."""
+    def read(rows: Iterator) -> Iterator[np.ndarray]:
+        total = zero.copy()
+        for row in rows:
+            total += np.frombuffer(row[0], dtype=zero.dtype).reshape(zero.shape)
+        yield total
+
+    return vectors.rdd.mapPartitions(read).treeReduce(np.add, depth)
+
+
 def in_groups(keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame]
               ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """For ``mapInPandas`` over partitions sorted by ``keys``: applies ``work`` to each group.
