@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, token_alignment, toxicity)
+    fingerprints, jaccard_join, language_id, lexical_search, line_dedup, mixing, packing, quality_classifier, quality_rules, token_alignment, toxicity)
 from retentio.llm.tables import documents, written
 
 
@@ -74,3 +74,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how usual their pairs are."""
     return token_alignment.summarized(token_alignment.aligned(documents(spark, source_dir)))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that come nearest to each benchmark item."""
+    return lexical_search.ranked(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
