@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
-    fingerprints, jaccard_join, language_id, lexical_search, line_dedup, mixing, packing, quality_classifier, quality_rules, token_alignment, toxicity)
+    fingerprints, jaccard_join, language_id, lexical_search, line_dedup, mixing, packing, quality_classifier, quality_rules, secret_scan,
+    token_alignment, toxicity)
 from retentio.llm.tables import documents, written
 
 
@@ -79,3 +80,14 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents that come nearest to each benchmark item."""
     return lexical_search.ranked(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def found_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each fixed pattern, and where all of them stand."""
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
+    return secret_scan.scanned(documents(spark, source_dir)).select(
+        "doc_id", of("assign"), of("access"), of("hex"), F.sha2(secret_scan.as_text(fixed), 256).alias("base_sha256"),
+        secret_scan.as_text(F.col("spans")).alias("spans"))
