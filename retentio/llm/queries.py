@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how usual their pairs are."""
-    return token_alignment.summarized(token_alignment.aligned(documents(spark, source_dir)))
+    return token_alignment.aligned(documents(spark, source_dir), summary=True)
 
 
 def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:

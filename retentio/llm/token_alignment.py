@@ -24,7 +24,7 @@ from retentio.llm.packing import Encoder
 from retentio.llm.tables import tree_summed, written
 from retentio.llm.textbytes import in_blocks, mixed
 
-BLOCK_TOKENS = 1 << 20  #: tokens aligned at a time
+BLOCK_TOKENS = 1 << 18  #: tokens aligned at a time
 
 
 def rank_tokens(ranks_path: str) -> list[bytes]:
@@ -158,8 +158,8 @@ def _ends(block: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[
     return *ids, *last
 
 
-def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-            ranks_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
+def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None,
+            pieces_path: str | None = None, summary: bool = False) -> DataFrame:
     """Rows ``(id_col, a, b, a_last, b_last, count, best)``, one for each document.
 
     ``a`` and ``b`` are the ids that a byte-level BPE and a sentencepiece model give a space
@@ -169,6 +169,11 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts that one of the two doesn't give back byte by byte, have empty lists. Repeated
     rows count each time, null ids are kept, and other columns are not read. The files
     default to those of the folder ``TOKENIZER_DIR``.
+
+    With ``summary`` the lists give way to counts and a digest: ``n_a``, ``n_b``,
+    ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and ``groups_sha256``. Links cut both
+    lists of tokens into groups, written as ``a1,a2|b1;a3|b2,b3``; the digest is the SHA-256
+    of that, or an empty text where there are no tokens.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces_path = pieces_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -212,51 +217,41 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     [*block.columns, *(pa.ListArray.from_arrays(rows[0], pa.array(c)) for c in (*columns, counts[pair], best[pair]))],
                     names=[id_col, "a", "b", "a_last", "b_last", "count", "best"])
 
-    return encoded.mapInArrow(look_up, f"`{id_col}` {kind}, a array<int>, b array<int>, a_last array<int>, "
-                                       "b_last array<int>, count array<bigint>, best array<boolean>")
-
-
-def summarized(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Counts and a digest of each row of ``aligned``.
-
-    Links cut both lists of tokens into groups, written as ``a1,a2|b1;a3|b2,b3``;
-    ``groups_sha256`` is their SHA-256, or an empty text where there are no tokens.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, size = None, 0
-        for batch in batches:
-            for block in _blocks(batch):
-                width = [pc.list_value_length(block.column(c)).to_numpy(zero_copy_only=False) for c in ("a", "b", "a_last")]
-                begin = [np.cumsum(w) - w for w in width]
-                ids = [block.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a", "b")]
-                last = [block.column(f"{c}_last").flatten().to_numpy(zero_copy_only=False) + np.repeat(first, width[2])
-                        for c, first in zip("ab", begin, strict=False)]
-                if most := max([0, *(int(i.max()) + 1 for i in ids if len(i))]):
-                    if most > size:
-                        size = most
-                        table = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
-                    # A group's tokens of a come after those of b in the groups before it, and its own b after them.
-                    after = [np.searchsorted(end, np.arange(len(i))) for i, end in zip(ids, last, strict=True)]
-                    order = np.empty(len(ids[0]) + len(ids[1]), dtype=np.int64)
-                    for k, mark in enumerate((1, 2)):
-                        ids[k][last[k]] += mark * size
-                    order[np.arange(len(ids[0])) + np.concatenate([[0], last[1] + 1])[after[0]]] = ids[0]
-                    order[np.arange(len(ids[1])) + (last[0] + 1)[after[1]]] = ids[1]
-                    joined = table.take(pa.array(order))
-                    cut = np.frombuffer(joined.buffers()[1], dtype=np.int64)[np.cumsum([0, *(width[0] + width[1])])]
-                    data = memoryview(joined.buffers()[2])
-                    digests = [hashlib.sha256(data[a:b - 1]).hexdigest() if a < b else "" for a, b in zip(cut[:-1], cut[1:], strict=True)]
-                else:
-                    digests = [""] * len(block)
-                added = []
-                for name in ("best", "count"):
-                    total = np.cumsum([0, *block.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64)])
-                    added.append(total[begin[2] + width[2]] - total[begin[2]])
-                yield pa.RecordBatch.from_arrays(
-                    [block.column(id_col), *(pa.array(c.astype(np.int64)) for c in (width[0], width[1], width[2], width[2], *added)),
-                     pa.array(digests, pa.string())],
-                    names=[id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                "count_sum long, groups_sha256 string")
+    columns = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string" if summary else
+               "a array<int>, b array<int>, a_last array<int>, b_last array<int>, count array<bigint>, best array<boolean>")
+    return encoded.mapInArrow((lambda batches: _summarized(look_up(batches))) if summary else look_up, f"`{id_col}` {kind}, {columns}")
+
+
+def _summarized(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table, size = None, 0
+    for block in blocks:
+        width = [pc.list_value_length(block.column(c)).to_numpy(zero_copy_only=False) for c in ("a", "b", "a_last")]
+        begin = [np.cumsum(w) - w for w in width]
+        ids = [block.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a", "b")]
+        last = [block.column(f"{c}_last").flatten().to_numpy(zero_copy_only=False) + np.repeat(first, width[2])
+                for c, first in zip("ab", begin, strict=False)]
+        if most := max([0, *(int(i.max()) + 1 for i in ids if len(i))]):
+            if most > size:
+                size = most
+                table = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
+            # A group's tokens of a come after those of b in the groups before it, and its own b after them.
+            after = [np.searchsorted(end, np.arange(len(i))) for i, end in zip(ids, last, strict=True)]
+            order = np.empty(len(ids[0]) + len(ids[1]), dtype=np.int64)
+            for k, mark in enumerate((1, 2)):
+                ids[k][last[k]] += mark * size
+            order[np.arange(len(ids[0])) + np.concatenate([[0], last[1] + 1])[after[0]]] = ids[0]
+            order[np.arange(len(ids[1])) + (last[0] + 1)[after[1]]] = ids[1]
+            joined = table.take(pa.array(order))
+            cut = np.frombuffer(joined.buffers()[1], dtype=np.int64)[np.cumsum([0, *(width[0] + width[1])])]
+            data = memoryview(joined.buffers()[2])
+            digests = [hashlib.sha256(data[a:b - 1]).hexdigest() if a < b else "" for a, b in zip(cut[:-1], cut[1:], strict=True)]
+        else:
+            digests = [""] * len(block)
+        added = []
+        for name in ("best", "count"):
+            total = np.cumsum([0, *block.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64)])
+            added.append(total[begin[2] + width[2]] - total[begin[2]])
+        yield pa.RecordBatch.from_arrays(
+            [block.column(0), *(pa.array(c.astype(np.int64)) for c in (width[0], width[1], width[2], width[2], *added)),
+             pa.array(digests, pa.string())],
+            names=[block.schema.names[0], "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
