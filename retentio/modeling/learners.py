@@ -221,22 +221,70 @@ def fit_forest(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int, dep
 
 # ------------------------------------------------------------------ scores and their parts
 
+def with_covers(model: dict[str, np.ndarray], x: np.ndarray) -> dict[str, np.ndarray]:
+    """The model with the number of training rows ``x`` that pass each node of its trees."""
+    if "coefficient" in model:
+        return model
+    cover = np.zeros(len(model["feature"]))
+    cover[model["root"]] = len(x)
+    walk(model, filled(x, model["fill"]), lambda rows, at, after: np.add.at(cover, after, 1))
+    return model | {"cover": cover}
+
+
 def contributions(model: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, float]:
-    """What each column adds to a row's log-odds, and the part that all rows share.
+    """Shapley values of the columns in each row's score, and the score with nothing known.
 
-    In trees, every split on a row's path credits the change of node value to its column.
+    Scores are log-odds, those of a forest chances. With only some columns known, a split
+    on an unknown one averages its branches by their training rows, and a linear model
+    takes the column's training mean.
     """
     x = filled(x, model["fill"])
     if "coefficient" in model:
         return (x - model["mean"]) / model["scale"] * model["coefficient"], float(model["intercept"][0])
-    parts = np.zeros(x.shape)
+    parts, shared = np.zeros(x.shape), 0.0
+    for root in model["root"]:
+        shared += _tree_parts(model, int(root), x, parts)
+    return parts, shared
+
 
-    def credit(rows, at, after):
-        np.add.at(parts, (rows, model["feature"][at]), model["value"][after] - model["value"][at])
+def _tree_parts(model: dict[str, np.ndarray], root: int, x: np.ndarray, parts: np.ndarray) -> float:
+    """Adds one tree's Shapley values to ``parts`` and returns its value with nothing known.
 
-    walk(model, x, credit)
-    shared = float(model["value"][model["root"]].sum())
-    return as_log_odds(parts, shared) if "votes" in model else (parts, shared)
+    A Shapley value is an integral, over the chance ``t`` that any other column is known, of
+    what knowing the column changes. Below a leaf's path that is a polynomial in ``t``, so a
+    few Gauss points give it exactly. Going down, ``reached`` holds the chance at each point
+    that a row gets to a node; coming back, each split credits its column.
+    """
+    feature, left, cover, value = (model[name] for name in ("feature", "left", "cover", "value"))
+    depth, level = 0, np.array([root])
+    while len(level := level[feature[level] >= 0]):
+        depth, level = depth + 1, np.concatenate([left[level], left[level] + 1])
+    if not depth:
+        return float(value[root])
+    t, weight = np.polynomial.legendre.leggauss((min(depth, x.shape[1]) + 1) // 2)
+    t, weight = (t + 1) / 2, weight / 2
+
+    def visit(node: int, reached: np.ndarray, share: float, seen: dict) -> tuple[np.ndarray, float]:
+        column = feature[node]
+        if column < 0:
+            return value[node] * reached, value[node] * share
+        unknown, known, credited, factor = seen.get(column, (1.0, 1.0, 0.0, 1.0))
+        right = x[:, column] > model["threshold"][node]
+        total, shared = 0.0, 0.0
+        for child, here in ((left[node], ~right), (left[node] + 1, right)):
+            if not cover[child]:  # no training row came here: nothing to average
+                continue
+            part = cover[child] / cover[node]
+            low, high = unknown * part, known * here
+            chance_here = low * (1 - t) + high[:, None] * t
+            credit = (high[:, None] - low) / chance_here
+            below, mean = visit(child, reached * (chance_here / factor), share * part,
+                                seen | {column: (low, high, credit, chance_here)})
+            parts[:, column] += ((credit - credited) * below) @ weight
+            total, shared = total + below, shared + mean
+        return total, shared
+
+    return float(visit(root, np.ones((len(x), len(t))), 1.0, {})[1])
 
 
 def walk(model: dict[str, np.ndarray], x: np.ndarray, step=None) -> np.ndarray:

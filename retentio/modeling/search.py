@@ -107,7 +107,7 @@ def fitted(spark: SparkSession, family: Family, shared: Broadcast, chosen: dict[
         rows = shared.value
         seen = rows.fold != fold
         model, _ = family.fit(json.loads(params), rows.x[seen], rows.y[seen], seeds[fold])
-        return fold, params, learners.as_bytes(model)
+        return fold, params, learners.as_bytes(learners.with_covers(model, rows.x[seen]))
 
     return in_tasks(spark, run, sorted(chosen.items()), "fold int, params string, model binary")
 

@@ -209,7 +209,7 @@ _BUNDLES: dict[tuple, dict] = {}
 
 def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     """Saves the champion family's refitted model with its scoring metadata."""
-    key = (spark.sparkContext.applicationId, source_dir, tables.source_signature(spark, source_dir))
+    key = (spark.sparkContext.applicationId, source_dir, tables.source_signature(spark, source_dir, tables.SCORED_TABLES))
     if key in _BUNDLES:
         return _BUNDLES[key]
     oof = tables.read_oof_scores(spark, source_dir)
@@ -304,6 +304,14 @@ def explain_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return explain.rank_contributions(explain.contributions(rows, bundle["model"], bundle["encoding"]))
 
 
+def risk_driver_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which features drive the champion's scores in each risk group, by Shapley values of all customers."""
+    bundle = load_bundle(spark, publish_bundle(spark, source_dir)["path"])
+    groups = score_customer_table(spark, source_dir).select(spec.ID, "risk_group")
+    rows = mt.contract_date_model_table(spark, source_dir).drop(spec.SPLIT, spec.LABEL).join(groups, spec.ID)
+    return explain.driver_summary(rows, bundle["model"], bundle["encoding"], "risk_group")
+
+
 def scenario_scores(spark: SparkSession, source_dir: str, top_n: int = 6) -> DataFrame:
     """Re-scores all customers with each of the top numeric features moved to its training
     quartiles (inside the observed range), others held; gives the score change and the

@@ -7,7 +7,6 @@ the job before anything is written; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,14 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+SCORED_TABLES = ("client_data", "price_data", "oof_scores", "holdout_scores")
+
+
 def source_signature(spark: SparkSession, source_dir: str, names: Sequence[str] = ("client_data", "price_data")) -> tuple:
-    """Changes whenever one of the raw tables does; read by Spark, so any store will do."""
-    files = [spark.read.parquet(table_path(source_dir, name)).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_modification_time").alias("changed")).distinct() for name in names]
-    return tuple(reduce(DataFrame.unionByName, files).agg(
-        F.count("*"), F.sum("size"), F.max("changed").cast("double")).first())
+    """Changes whenever one of the named tables does. Spark lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(source_dir, name) for name in names]).select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def require_columns(df: DataFrame, required: Sequence[str], what: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -54,7 +55,7 @@ def test_sources_cover_the_numbers_and_unseen_categories_are_zeros(spark, encodi
 def test_contributions_add_up_and_find_the_planted_feature(spark, train, encoding, name):
     rows = search.labelled_rows(train.withColumn("fold", F.lit(1)), encoding).value
     model, _ = FAMILIES[name].fit(SETTINGS[name], rows.x, rows.y, seed=1)
-    data = learners.as_bytes(model)
+    data = learners.as_bytes(learners.with_covers(model, rows.x))
     assert explain.importance(spark, data, encoding).orderBy("rank").first()["original_feature"] == "shape"
     parts = explain.contributions(train, data, encoding)
     chances = {r["id"]: min(max(r["score"], 1e-12), 1 - 1e-12)  # trees can vote as one, for which log-odds are infinite
@@ -83,6 +84,64 @@ def test_search_compares_all_draws_and_beats_the_churn_rate(spark, train, encodi
     assert learners.average_precision(found["churn"].to_numpy(), found["score"].to_numpy()) > 1.5 * found["churn"].mean()
 
 
+def shapley_by_subsets(model, x, columns):
+    """Shapley values from the score of one row for every subset of known columns."""
+    x = learners.filled(x[None], model["fill"])[0]
+
+    def value(node, known):
+        feature, left = model["feature"][node], model["left"][node]
+        if feature < 0:
+            return model["value"][node]
+        if feature in known:
+            return value(left + (x[feature] > model["threshold"][node]), known)
+        return sum(model["cover"][c] * value(c, known) for c in (left, left + 1)) / model["cover"][node]
+
+    def score(known):
+        if "coefficient" in model:
+            return sum(model["coefficient"][c] * (x[c] - model["mean"][c]) / model["scale"][c] for c in known)
+        return sum(value(root, known) for root in model["root"])
+
+    out = []
+    for c in range(columns):
+        rest = [o for o in range(columns) if o != c]
+        out.append(sum((score({*some, c}) - score(set(some))) / (columns * math.comb(columns - 1, size))
+                       for size in range(columns) for some in itertools.combinations(rest, size)))
+    return out
+
+
+@pytest.mark.parametrize("name", sorted(FAMILIES))
+def test_contributions_are_shapley_values(name):
+    """Trees split some columns again and again, and a column without information is never used."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 5))
+    x[rng.random(x.shape) < 0.1] = np.nan
+    x[:, 4] = 1.0
+    y = (np.nan_to_num(x[:, 0] * x[:, 1]) + np.sin(3 * np.nan_to_num(x[:, 2])) + rng.normal(size=300) > 0.5).astype(float)
+    model = learners.with_covers(FAMILIES[name].fit(SETTINGS[name] | {"n_estimators": 4}, x, y, seed=2)[0], x)
+    parts, bias = learners.contributions(model, x)
+    for row in (0, 7, 60):
+        assert parts[row] == pytest.approx(shapley_by_subsets(model, x[row], 5), abs=1e-9)
+    score = learners.predict(model, x)
+    assert bias + parts.sum(axis=1) == pytest.approx(score if "votes" in model else np.log(score / (1 - score)), abs=1e-9)
+
+
+def test_drivers_of_groups_sum_up_single_contributions(spark, train, encoding):
+    rows = search.labelled_rows(train.withColumn("fold", F.lit(1)), encoding).value
+    model, _ = BOOSTED_DEEP.fit(SETTINGS["lightgbm"], rows.x, rows.y, seed=1)
+    data = learners.as_bytes(learners.with_covers(model, rows.x))
+    grouped = train.repartition(3).withColumn("risk_group", F.when(F.col("size") > 0.7, "watch").otherwise("normal"))
+    got = explain.driver_summary(grouped, data, encoding, "risk_group").toPandas()
+    one = explain.contributions(train, data, encoding).join(grouped.select("id", "risk_group"), "id").toPandas()
+    for (group, feature), own in one.groupby(["risk_group", "feature"]):
+        row = got[(got["risk_group"] == group) & (got["feature"] == feature)].iloc[0]
+        c = own["contribution"]
+        assert row["customers"] == len(own)
+        assert row[["mean_contribution", "mean_abs_contribution", "raises_share"]].tolist() == pytest.approx(
+            [c.mean(), c.abs().mean(), (c >= 0).mean()])
+    assert len(got) == 10 and got[got["driver_rank"] == 1]["feature"].eq("shape").all()
+    assert sorted(got["driver_rank"]) == sorted([*range(1, 6)] * 2)
+
+
 def test_fits_never_read_the_fold_they_leave_out():
     rng = np.random.default_rng(0)
     x, fold = rng.normal(size=(90, 4)), np.arange(90) % 3
