@@ -70,9 +70,8 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         F.max(key).alias("head")).collect()}  # one row for each range
     present = sorted(k for k in heads)
     above = {heads[b]: present[(i + 1) % len(present)] for i, b in enumerate(present)}
-    target = F.lit(None).cast("int")
-    for head, b in above.items():
-        target = F.when(F.col(key) == F.lit(head), F.lit(b)).otherwise(target)
+    target = F.element_at(F.array(*map(F.lit, above.values())),
+                          F.array_position(F.array(*map(F.lit, above)), F.col(key)).cast("int"))
     guests = rows.where(F.col(key).isin(list(above))).withColumns({"bucket": target, "guest": F.lit(1)})
     both = rows.withColumns({"bucket": bucket, "guest": F.lit(0)}).unionByName(guests)
     order = Window.partitionBy("bucket").orderBy("guest", F.col(key).desc())

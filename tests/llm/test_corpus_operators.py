@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.llm import (
     chat_format, fingerprints, jaccard_join, language_id, line_dedup, mixing, packing, quality_classifier,
@@ -302,3 +303,12 @@ def test_empty_tables(spark):
         fingerprints.edited_likeness(docs), packing.packed(docs), language_id.identify(docs, language_id.train(docs)),
         toxicity.severity(docs, toxicity.train(docs, labels)), mixing.mixed_rates(docs, labels)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_successors_over_thousands_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "default_buckets", lambda _: 2000)
+    rows = spark.range(100_000).select((F.col("id") * 7).alias("id"), F.col("id").cast("string").alias("text"))
+    wrong = fingerprints.with_next(rows, "id", ["id", "text"]).select(
+        "id", "next_id", "next_text", F.when(F.col("id") == 0, 99_999 * 7).otherwise(F.col("id") - 7).alias("due")
+    ).where("next_id != due or next_text != string(cast(due / 7 as long)) or next_id is null")
+    assert wrong.count() == 0
