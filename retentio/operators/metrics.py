@@ -30,10 +30,13 @@ def curve_points(scores: DataFrame, groups: Sequence[str] = ("model",), score: s
     if not g:  # one group of all rows, so that totals are joined and not gathered in a window
         whole = scores.withColumn("_all", F.lit(0))
         return curve_points(whole, ["_all"], score, label).drop("_all")
-    grouped = scores.groupBy(*g, F.col(score).alias("threshold")).agg(
-        F.count(F.lit(1)).alias("m"), F.sum(F.col(label).cast("long")).alias("p"))
-    cum = running_sums(grouped, g, ["threshold"], ["m", "p"], descending=True)
-    totals = grouped.groupBy(*g).agg(F.sum("m").alias("n_all"), F.sum("p").alias("n_pos"))
+    return _points_of_counts(scores.groupBy(*g, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("m"), F.sum(F.col(label).cast("long")).alias("p")), g)
+
+
+def _points_of_counts(counts: DataFrame, g: list[str]) -> DataFrame:
+    cum = running_sums(counts, g, ["threshold"], ["m", "p"], descending=True)
+    totals = counts.groupBy(*g).agg(F.sum("m").alias("n_all"), F.sum("p").alias("n_pos"))
     # One totals row per group; groups are models and folds.
     cum = cum.join(F.broadcast(totals), g, "inner")
     return cum.select(*g, "threshold", "m", "p", F.col("cum_m").alias("c"),
@@ -48,17 +51,20 @@ def threshold_curve(points: DataFrame, groups: Sequence[str] = ("model",)) -> Da
         zero_safe_ratio(F.col("tp") * 2, F.col("c") + F.col("n_pos")).alias("f1"))
 
 
+def _average_precision() -> Column:
+    return F.when(F.first("n_pos") > 0, F.sum((F.col("p") / F.col("n_pos")) * (F.col("tp") / F.col("c"))))
+
+
+def _roc_auc() -> Column:
+    n, pos = F.first("n_all"), F.first("n_pos")
+    return F.when((pos > 0) & (pos < n), F.sum((F.col("m") - F.col("p")) * (F.col("tp") - F.col("p") / 2.0)) / (pos * (n - pos)))
+
+
 def ranking_areas(points: DataFrame, groups: Sequence[str] = ("model",)) -> DataFrame:
     """Step-wise average precision and ROC-AUC per group (not trapezoids)."""
-    ap = F.sum((F.col("p") / F.col("n_pos")) * (F.col("tp") / F.col("c")))
-    auc = F.sum((F.col("m") - F.col("p")) * (F.col("tp") - F.col("p") / 2.0))
-    out = points.groupBy(*groups).agg(
-        F.first("n_all").alias("n_all"), F.first("n_pos").alias("n_pos"), ap.alias("_ap"), auc.alias("_auc"))
-    return out.select(
-        *groups, F.col("n_all").cast("long").alias("rows"), F.col("n_pos").cast("long").alias("positives"),
-        F.when(F.col("n_pos") > 0, F.col("_ap")).alias("average_precision"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_pos") < F.col("n_all")),
-               F.col("_auc") / (F.col("n_pos") * (F.col("n_all") - F.col("n_pos")))).alias("roc_auc"))
+    return points.groupBy(*groups).agg(
+        F.first("n_all").cast("long").alias("rows"), F.first("n_pos").cast("long").alias("positives"),
+        _average_precision().alias("average_precision"), _roc_auc().alias("roc_auc"))
 
 
 def f_beta(beta: float) -> Column:
@@ -66,13 +72,16 @@ def f_beta(beta: float) -> Column:
     return zero_safe_ratio(F.col("tp") * (1.0 + b2), F.col("c") + F.col("n_pos") * b2)
 
 
+def _best_point(beta: float) -> Column:
+    """The curve row of greatest F-beta, with that as ``_f``; equal values go to the lowest threshold."""
+    f = f_beta(beta)
+    return F.max_by(F.struct("threshold", "c", "tp", "n_all", "n_pos", f.alias("_f")), F.struct(f, -F.col("threshold")))
+
+
 def best_threshold(points: DataFrame, groups: Sequence[str] = ("model",), beta: float = 1.0,
                    name: str = "f1") -> DataFrame:
     """Row of greatest F-beta per group; equal values go to the lowest threshold."""
-    scored = points.withColumn("_f", f_beta(beta))
-    best = scored.groupBy(*groups).agg(F.max_by(
-        F.struct("threshold", "c", "tp", "n_all", "n_pos", "_f"),
-        F.struct(F.col("_f"), -F.col("threshold"))).alias("b"))
+    best = points.groupBy(*groups).agg(_best_point(beta).alias("b"))
     return best.select(*groups, F.col("b.threshold").alias("threshold"),
                        zero_safe_ratio("b.tp", "b.c").alias("precision"),
                        zero_safe_ratio("b.tp", "b.n_pos").alias("recall"),
@@ -142,28 +151,46 @@ def campaign_value(capacity: DataFrame, positives: int, rows: int, value_per_cus
     return out.withColumn("best_depth", F.row_number().over(w) == 1)
 
 
+def _model_summaries(scores: DataFrame, beta: float, model: str, fold: str, score: str, label: str) -> DataFrame:
+    """One row per model: its areas, its best F-beta row ``best``, its top tenth, and its folds' areas.
+
+    Scores are counted once by model, fold and value. These counts feed the curve of each
+    fold and, summed over folds, that of the whole model, and both are ranked together.
+    """
+    counts = scores.groupBy(model, F.col(fold).cast("string").alias("_part"), F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("m"), F.sum(F.col(label).cast("long")).alias("p"))
+    both = counts.withColumn("_part", F.explode(F.array("_part", F.lit("all")))).groupBy(model, "_part", "threshold").agg(
+        F.sum("m").alias("m"), F.sum("p").alias("p"))
+    k = F.least("n_all", F.greatest(F.lit(1), F.expr("(n_all * 10 + 99) div 100")))
+    before = F.col("c") - F.col("m")
+    caught = F.when((before < k) & (k <= F.col("c")), F.col("tp") - F.col("p") + (k - before) * F.col("p") / F.col("m"))
+    parts = _points_of_counts(both, [model, "_part"]).groupBy(model, "_part").agg(
+        _average_precision().alias("ap"), _roc_auc().alias("auc"), _best_point(beta).alias("best"),
+        F.struct(F.first(k).alias("k"), F.max(caught).alias("caught"), F.first("n_pos").alias("n_pos"),
+                 F.first("n_all").alias("n_all")).alias("top"))
+
+    def whole(c: str) -> Column:
+        return F.first(F.when(F.col("_part") == "all", F.col(c)), ignorenulls=True)
+
+    def spread(c: str) -> list[Column]:
+        own = F.when(F.col("_part") != "all", F.col(c))
+        return [F.avg(own).alias(f"{c}_mean"), F.when(F.count(own) == 1, F.lit(0.0)).otherwise(F.stddev_samp(own)).alias(f"{c}_std")]
+
+    return parts.groupBy(model).agg(*(whole(c).alias(c) for c in ("ap", "auc", "best", "top")), *spread("ap"), *spread("auc"))
+
+
 def oof_scorecard(scores: DataFrame, model: str = "model", fold: str = "fold",
                   score: str = "oof_proba", label: str = "y_true") -> DataFrame:
     """Per model: pooled AP and ROC-AUC, best-F1 point, top-10% metrics, fold AP mean and std."""
-    pts = curve_points(scores, [model], score, label)
-    areas = ranking_areas(pts, [model])
-    best = best_threshold(pts, [model]).select(
-        model, F.col("threshold").alias("f1_threshold"), F.col("precision").alias("precision_at_f1"),
-        F.col("recall").alias("recall_at_f1"), "f1")
-    top = top_k_metrics(pts, [model]).select(
-        model, F.col("precision").alias("top10_precision"), F.col("recall").alias("top10_recall"),
-        F.col("lift").alias("top10_lift"))
-    folds = ranking_areas(curve_points(scores, [model, fold], score, label), [model, fold])
-    spread = folds.groupBy(model).agg(
-        F.avg("average_precision").alias("fold_pr_auc_mean"),
-        F.when(F.count("average_precision") == 1, F.lit(0.0))
-        .otherwise(F.stddev_samp("average_precision")).alias("fold_pr_auc_std"))
-    return (areas.select(model, F.col("average_precision").alias("oof_pr_auc"),
-                         F.col("roc_auc").alias("oof_roc_auc"))
-            .join(best, model, "left").join(top, model, "left").join(spread, model, "left")
-            .select(model, "oof_pr_auc", "oof_roc_auc", "f1_threshold", "precision_at_f1",
-                    "recall_at_f1", "f1", "top10_precision", "top10_recall", "top10_lift",
-                    "fold_pr_auc_mean", "fold_pr_auc_std"))
+    precision = zero_safe_ratio("top.caught", "top.k")
+    return _model_summaries(scores, 1.0, model, fold, score, label).select(
+        model, F.col("ap").alias("oof_pr_auc"), F.col("auc").alias("oof_roc_auc"),
+        F.col("best.threshold").alias("f1_threshold"), zero_safe_ratio("best.tp", "best.c").alias("precision_at_f1"),
+        zero_safe_ratio("best.tp", "best.n_pos").alias("recall_at_f1"), F.col("best._f").alias("f1"),
+        precision.alias("top10_precision"), zero_safe_ratio("top.caught", "top.n_pos").alias("top10_recall"),
+        F.when(F.col("top.n_pos") == 0, F.lit(0.0)).otherwise(
+            precision / (F.col("top.n_pos") / F.col("top.n_all"))).alias("top10_lift"),
+        F.col("ap_mean").alias("fold_pr_auc_mean"), F.col("ap_std").alias("fold_pr_auc_std"))
 
 
 def fold_scorecard(scores: DataFrame, model: str = "model", fold: str = "fold",
@@ -177,18 +204,14 @@ def f_beta_scorecard(scores: DataFrame, beta: float = 2.0, model: str = "model",
                      fold: str = "fold", score: str = "oof_proba",
                      label: str = "y_true") -> DataFrame:
     """F-beta-optimal threshold, balanced accuracy there, and fold ROC-AUC mean and std."""
-    pts = curve_points(scores, [model], score, label)
-    best = best_threshold(pts, [model], beta=beta, name="f2")
-    neg = F.col("_n") - F.col("_P")
-    tnr = zero_safe_ratio(neg - (F.col("_c") - F.col("_tp")), neg)
-    bal = (zero_safe_ratio("_tp", "_P") + tnr) / 2.0
-    folds = ranking_areas(curve_points(scores, [model, fold], score, label), [model, fold])
-    spread = folds.groupBy(model).agg(
-        F.avg("roc_auc").alias("fold_roc_auc_mean"),
-        F.when(F.count("roc_auc") == 1, F.lit(0.0)).otherwise(F.stddev_samp("roc_auc"))
-        .alias("fold_roc_auc_std"))
-    return best.select(model, F.col("threshold").alias("f2_threshold"), "f2", "precision",
-                       "recall", bal.alias("balanced_accuracy")).join(spread, model, "left")
+    negatives = F.col("best.n_all") - F.col("best.n_pos")
+    recall = zero_safe_ratio("best.tp", "best.n_pos")
+    spared = zero_safe_ratio(negatives - (F.col("best.c") - F.col("best.tp")), negatives)
+    return _model_summaries(scores, beta, model, fold, score, label).select(
+        model, F.col("best.threshold").alias("f2_threshold"), F.col("best._f").alias("f2"),
+        zero_safe_ratio("best.tp", "best.c").alias("precision"), recall.alias("recall"),
+        ((recall + spared) / 2.0).alias("balanced_accuracy"),
+        F.col("auc_mean").alias("fold_roc_auc_mean"), F.col("auc_std").alias("fold_roc_auc_std"))
 
 
 def model_leaderboard(scorecard: DataFrame, baseline: str = "dummy",

@@ -10,8 +10,10 @@ rows of the table into one task. The helpers here avoid that:
 * the real window runs inside ``(group, bucket)`` and adds the offset.
 
 Equal ordering values always share a bucket, so the edges only affect balance and
-never results. Group columns must be low-cardinality keys (models, classes,
-features, months): the edge and offset tables hold one row per group and bucket.
+never results. A group gets as many edges as its share of the rows calls for, so there
+are no more edges than groups and buckets together, and a row finds its bucket by binary
+search. Nothing is broadcast by force: where there are too many groups for that, the
+offsets are joined on the keys by which the window deals out the rows anyway.
 """
 
 from __future__ import annotations
@@ -30,18 +32,29 @@ def _order_exprs(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
 
+def _edges_below(edges: Column, value: Column, most: int) -> Column:
+    """How many of up to ``most`` ascending ``edges`` are below ``value``, by halving steps."""
+    steps = [1 << k for k in reversed(range(most.bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(edges, at + step - 1) < value, at + step).otherwise(at))
+
+
 def _with_range_buckets(df: DataFrame, groups: Sequence[str], value: str, buckets: int) -> DataFrame:
-    """Adds ``_bucket``: the number of approximate-quantile edges below the value."""
+    """Adds ``_bucket``: the number of the group's approximate-quantile edges below the value."""
     if buckets <= 1:
         return df.withColumn(_B, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     key = list(groups) if groups else ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
-    edges = base.groupBy(*key).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("_edges"))
     v = F.col(value).cast("double")
-    out = (base.join(F.broadcast(edges), key, "left")
-           .withColumn(_B, F.coalesce(F.size(F.filter("_edges", lambda e: e < v)), F.lit(0)))
+    found = base.groupBy(*key).agg(F.percentile_approx(v, probs, 10000).alias("_edges"), F.count(F.lit(1)).alias("_rows"))
+    # One row per group; every so many of its edges are kept that its buckets hold a bucket's share of all rows.
+    share = F.greatest(F.lit(1), F.ceil(F.col("_rows") * buckets / F.sum("_rows").over(Window.partitionBy()))).cast("int")
+    edges = found.withColumn("_kept", share).select(*key, F.when(F.col("_kept") > 1, F.transform(
+        F.sequence(F.lit(1), F.col("_kept") - 1),
+        lambda i: F.get("_edges", F.floor(i * buckets / F.col("_kept")).cast("int") - 1))).alias("_edges"))
+    out = (base.join(edges, key, "left")
+           .withColumn(_B, F.coalesce(_edges_below(F.col("_edges"), v, buckets), F.lit(0)))
            .drop("_edges"))
     return out if groups else out.drop("_all")
 
@@ -68,7 +81,7 @@ def running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str],
         F.coalesce(F.sum(f"_t_{s}").over(wb), F.lit(0)).alias(f"_o_{s}") for s in sums])
     w = (Window.partitionBy(*groups, _B).orderBy(*_order_exprs(order, descending))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = bucketed.join(F.broadcast(offsets), [*groups, _B], "inner")
+    joined = bucketed.join(offsets, [*groups, _B], "inner")
     return joined.select(*cols, *[
         (F.sum(s).over(w) + F.col(f"_o_{s}")).alias(f"{prefix}{s}") for s in sums])
 
@@ -123,7 +136,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     cum = running_sums(counts, groups, ["_v"], ["_m"], buckets=buckets)
     spec = F.array(*[F.struct(F.lit(k).alias("qn"), F.lit(float(q)).alias("q"))
                      for k, q in probs.items()])
-    joined = cum.join(F.broadcast(totals), list(groups), "inner")
+    joined = cum.join(totals, list(groups), "inner")
     x = (joined.select(*groups, "_v", "_m", "cum__m", "_n", F.explode(spec).alias("qq"))
          .withColumn("_pos", F.col("qq.q") * (F.col("_n") - 1))
          .withColumn("_lo", F.floor("_pos"))
