@@ -451,6 +451,66 @@ def frequency_relabel(train: DataFrame,
     return lab.unionByName(miss).select("feature", "code", "label", "customer_count")
 
 
+def labelled_churn_profile(train: DataFrame, unknown: str = "no information") -> DataFrame:
+    """Churn per readable label: spellings of one answer are merged, unknown ones keep their text."""
+    def label(feature: str) -> Column:
+        text = F.col(feature).cast("string")
+        if feature == "has_gas":
+            token = F.lower(text)
+            read = F.when(token.isin("t", "true", "1"), "has gas").when(token.isin("f", "false", "0"), "electricity only")
+        else:
+            read = F.when(F.col(feature).cast("double") == 1, "yes").when(F.col(feature).cast("double") == 0, "no")
+        return F.when(text.isNull() | (text == "MISSING"), unknown).otherwise(F.coalesce(read, text)).alias(feature)
+
+    flags, codes = ["has_gas", "contract_end_within_3m", "renewal_within_3m"], ["channel_sales", "origin_up"]
+    plain = train.select(spec.LABEL, *map(label, flags)).unpivot([spec.LABEL], flags, "feature", "label").groupBy(
+        "feature", "label").agg(*rate_triple()[:2])
+    coded = train.select(spec.LABEL, *codes).unpivot([spec.LABEL], codes, "feature", "code").groupBy("feature", "code").agg(*rate_triple()[:2])
+    names = frequency_relabel(train, missing_label=unknown).select("feature", "code", "label")
+    coded = coded.join(names, ["feature", "code"], "left").select(
+        "feature", F.coalesce("label", F.lit(unknown)).alias("label"), "customer_count", "churn_count")
+    out = plain.unionByName(coded).groupBy("feature", "label").agg(
+        F.sum("customer_count").alias("customer_count"), F.sum("churn_count").alias("churn_count")).withColumn(
+        "churn_rate", F.col("churn_count") / F.col("customer_count"))
+    order = Window.partitionBy("feature").orderBy(F.desc("churn_rate"), F.desc("customer_count"), "label")
+    return out.withColumn("label_order", F.row_number().over(order) - 1)
+
+
+def missed_churner_profile(churners: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """How the churners that a model caught differ from those it missed (``caught`` true or false), per feature.
+
+    The difference of a number is the widest gap between the two distributions, that of a
+    category half the sum of all gaps between shares. Values count to six decimals.
+    """
+    sides, features = {"caught": F.col("caught"), "missed": ~F.col("caught")}, [*numeric, *categories]
+    row = churners.agg(*(F.count_if(is_side).alias(side) for side, is_side in sides.items()),
+                       *(F.count_if(is_side & F.col(f).isNull()).alias(f"{side}__{f}") for side, is_side in sides.items() for f in features))
+    nulls = row.select(F.explode(F.array(*(F.struct(
+        F.lit(f).alias("feature"), *(F.col(side).alias(f"{side}_count") for side in sides),
+        *(F.try_divide(f"{side}__{f}", side).alias(f"{side}_null_rate") for side in sides)) for f in features))).alias("r")).select("r.*")
+
+    numbers = long_values(churners, numeric, ["caught"]).where("value is not null").withColumn("value", F.round("value", 6))
+    medians = exact_quantiles(numbers, ["feature", "caught"], "value", {"median": 0.5}).groupBy("feature").agg(
+        *(F.max(F.when(is_side, F.col("median"))).alias(f"{side}_median") for side, is_side in sides.items()))
+
+    def counted(values: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = values.groupBy("feature", "value").agg(*(F.count_if(is_side).alias(side) for side, is_side in sides.items()))
+        return counts, counts.groupBy("feature").agg(*(F.sum(side).alias(f"all_{side}") for side in sides))
+
+    def gap(prefix: str) -> Column:
+        return F.abs(F.try_divide(f"{prefix}caught", "all_caught") - F.try_divide(f"{prefix}missed", "all_missed"))
+
+    counts, totals = counted(numbers)
+    wide = running_sums(counts, ["feature"], ["value"], list(sides)).join(totals, "feature").groupBy("feature").agg(
+        F.round(F.max(gap("cum_")), 9).alias("difference"))
+    counts, totals = counted(churners.select("caught", *categories).unpivot(["caught"], list(categories), "feature", "value").where("value is not null"))
+    apart = counts.join(totals, "feature").groupBy("feature").agg(F.round(F.sum(gap("")) / 2, 9).alias("difference"))
+    out = nulls.join(medians, "feature", "left").join(wide.unionByName(apart), "feature", "left")
+    order = Window.partitionBy().orderBy(F.desc_nulls_last("difference"), "feature")  # one row per feature
+    return out.select("feature", "caught_count", "missed_count", "caught_null_rate", "missed_null_rate", "caught_median",
+                      "missed_median", "difference", F.row_number().over(order).alias("difference_rank"))
+
+
 def price_change_churn_profile(train: DataFrame,
                                rate: str = "off_peak_energy_recent_change_rate") -> DataFrame:
     r = F.col(rate)

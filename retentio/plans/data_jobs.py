@@ -256,6 +256,11 @@ def frequency_relabel(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.frequency_relabel(mt.train_rows(spark, source_dir))
 
 
+def labelled_churn_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rates of the categorical features under readable labels."""
+    return profile.labelled_churn_profile(mt.train_rows(spark, source_dir))
+
+
 def spearman_to_target(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.spearman_to_target(mt.train_rows(spark, source_dir).drop(spec.ID, spec.SPLIT))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio import spec
-from retentio.operators import metrics, quality, scoring
+from retentio.operators import metrics, profile, quality, scoring
+from retentio.plans import model_table as mt
 from retentio.session import job_folder
 from retentio.sources import ingest, tables
 
@@ -124,6 +125,15 @@ def select_champion(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def missed_churner_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the churners that the champion misses differ from those it catches, in each model feature."""
+    _, champion = select_champion_from(_oof(spark, source_dir))
+    churners = _oof(spark, source_dir).where((F.col("model") == champion.model) & (F.col("y_true") == 1)).select(
+        spec.ID, (F.col("oof_proba") >= champion.threshold).alias("caught"))
+    features = mt.contract_date_model_table(spark, source_dir).drop(spec.SPLIT, spec.LABEL)
+    return profile.missed_churner_profile(churners.join(features, spec.ID), spec.NUMERIC_FEATURES, spec.CATEGORICAL_FEATURES)
+
+
 def frozen_threshold(spark: SparkSession, source_dir: str) -> float:
     return champion_from_leaderboard(model_leaderboard(spark, source_dir)).threshold
 

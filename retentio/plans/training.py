@@ -212,29 +212,35 @@ def publish_bundle(spark: SparkSession, source_dir: str) -> dict:
     key = (spark.sparkContext.applicationId, source_dir, tables.source_signature(spark, source_dir, tables.SCORED_TABLES))
     if key in _BUNDLES:
         return _BUNDLES[key]
-    oof = tables.read_oof_scores(spark, source_dir)
     holdout = tables.read_holdout_scores(spark, source_dir)
-    _, champ = evaluation.select_champion_from(oof)
-    cutoff = evaluation.top10_cutoff(holdout)
-    pts = metrics.curve_points(holdout, [], "predicted_probability")
-    areas = metrics.ranking_areas(pts.withColumn("_k", F.lit(0)), ["_k"]).first()
-    if champ.model not in FAMILIES:
-        raise ValueError(f"no model family is called {champ.model}; known are {sorted(FAMILIES)}")
-    family = FAMILIES[champ.model]
-    trained = run_family(spark, source_dir, family)
+    _, champ = evaluation.select_champion_from(tables.read_oof_scores(spark, source_dir))
     out = job_folder(spark, source_dir, "bundle")
+    _BUNDLES[key] = save_bundle(run_family(spark, source_dir, family_named(champ.model)), champ.threshold, holdout, out)
+    return _BUNDLES[key]
+
+
+def family_named(model: str) -> Family:
+    if model not in FAMILIES:
+        raise ValueError(f"no model family is called {model}; known are {sorted(FAMILIES)}")
+    return FAMILIES[model]
+
+
+def save_bundle(trained: dict, threshold: float, holdout: DataFrame, out: str) -> dict:
+    """Saves a family's refitted model, the scores ``holdout`` it is placed among, and its metadata in ``out``."""
+    spark = holdout.sparkSession
+    areas = metrics.ranking_areas(metrics.curve_points(holdout, [], "predicted_probability").withColumn("_k", F.lit(0)), ["_k"]).first()
     spark.read.parquet(f"{trained['out']}/models").filter(F.col("fold") == search.FINAL) \
         .write.mode("overwrite").parquet(f"{out}/model")
     holdout.write.mode("overwrite").parquet(f"{out}/reference_scores")
-    meta = {"model_name": champ.model, "family": family.name, "threshold": champ.threshold,
-            "top10_cutoff": cutoff, "feature_count": len(spec.MODEL_FEATURES),
+    name = trained["record"]["model"]
+    meta = {"model_name": name, "family": name, "threshold": threshold,
+            "top10_cutoff": evaluation.top10_cutoff(holdout), "feature_count": len(spec.MODEL_FEATURES),
             "feature_names": list(spec.MODEL_FEATURES),
             "holdout_pr_auc": areas["average_precision"], "holdout_roc_auc": areas["roc_auc"],
             "numeric": trained["record"]["numeric"], "categories": trained["record"]["categories"]}
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite") \
         .text(f"{out}/metadata")
-    _BUNDLES[key] = {"path": out, "meta": meta}
-    return _BUNDLES[key]
+    return {"path": out, "meta": meta}
 
 
 def load_bundle(spark: SparkSession, path: str) -> dict:
