@@ -122,6 +122,15 @@ def test_near_lines_match_brute_force(spark):
     assert {r["doc_id"] for r in got} == gone and 30 < len(gone) < 100
 
 
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    rows = [(1, "alpha one\nbeta two"), (1, "beta two\ngamma three"), (2, "gamma three"), (2, "gamma three"), (None, "beta two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r["doc_id"]), r["text"]) for r in line_dedup.without_repeats(docs).collect())
+    kept = [line for i, text in got if i == "1" for line in text.split("\n")]
+    assert sorted(kept) == ["alpha one", "beta two", "gamma three"]
+    assert [g for g in got if g[0] != "1"] == [("2", ""), ("2", ""), ("None", "beta two")]
+
+
 def test_base_counts_of_quality_rules(spark, texts):
     many = [*texts, "a b c d e f g h " * 9 + "\nx *\nx *", "#|< a"]
     got = quality_rules.judged(table(spark, many), spark.createDataFrame([], "doc_id long, quality int")).collect()
