@@ -24,7 +24,7 @@ from retentio.llm.packing import Encoder
 from retentio.llm.tables import tree_summed, written
 from retentio.llm.textbytes import in_blocks, mixed
 
-BLOCK_TOKENS = 1 << 18  #: tokens aligned at a time
+BLOCK_BYTES = 1 << 19  #: packed ids aligned at a time
 
 
 def rank_tokens(ranks_path: str) -> list[bytes]:
@@ -114,9 +114,22 @@ def _spelled(tokens: pa.Array, ids: list[np.ndarray]) -> list[bytes]:
     return [data[a:b].to_pybytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _lists(ids: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32),
-                                    pa.array(np.concatenate(ids).astype(np.int32)))
+def _number(vocabulary: int) -> np.dtype:
+    """How ids are written between the passes: in two bytes, if the vocabulary allows it."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
+def _packed(ids: list[np.ndarray], number: np.dtype) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32) * number.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(ids).astype(number))])
+
+
+def _unpacked(column: pa.Array, number: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows, and where each row's begin and the last one's end."""
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset:column.offset + len(column) + 1] // number.itemsize
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, dtype=number)[ends[0]:ends[-1]] if data is not None and ends[0] < ends[-1] else np.zeros(0, dtype=number)
+    return ids.astype(np.int64), (ends - ends[0]).astype(np.int64)
 
 
 def _encode(ranks_path: str, pieces_path: str):
@@ -131,31 +144,30 @@ def _encode(ranks_path: str, pieces_path: str):
                 same = [x == t == y for t, x, y in zip(raw, _spelled(ranks, a), _spelled(pieces, b), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(raw)),
-                     *(_lists([ids if s else none for ids, s in zip(side, same, strict=True)]) for side in (a, b))],
+                     *(_packed([ids if s else none for ids, s in zip(side, same, strict=True)], _number(len(tokens)))
+                       for side, tokens in ((a, ranks), (b, pieces)))],
                     names=["id", "a", "b"])
     return run
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows with about ``BLOCK_TOKENS`` tokens; a longer row is a slice of its own."""
-    ends, row = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy(zero_copy_only=False)), 0
+    """Slices of whole rows with about ``BLOCK_BYTES`` of packed ids; a longer row is a slice of its own."""
+    ends, row = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False).astype(np.int64)), 0
     while row < len(ends):
         before = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, before + BLOCK_TOKENS, side="right")))
+        end = max(row + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
         yield batch.slice(row, end - row)
         row = end
 
 
-def _ends(block: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Ids of both sides over all rows, and the positions of the tokens that end together."""
-    ids = [block.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("a", "b")]
-    ends = [np.cumsum(size[i]) for i, size in zip(ids, sizes, strict=True)]
-    last = []
+def _common_ends(ids: list[np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """The positions of the tokens of both sides that end together."""
+    ends, last = [np.cumsum(size[i]) for i, size in zip(ids, sizes, strict=True)], []
     for own, other in (ends, ends[::-1]):
         here = np.zeros(int(other[-1]) + 1 if len(other) else 1, dtype=bool)
         here[other] = True
         last.append(np.flatnonzero(here[own]))
-    return *ids, *last
+    return last
 
 
 def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None,
@@ -180,21 +192,24 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ran
     kind = docs.schema[id_col].dataType.simpleString()
     spaced = F.when(F.col(text_col) != "", F.concat(F.lit(" "), F.col(text_col)))
     encoded = written(docs.select(id_col, spaced).mapInArrow(
-        _encode(ranks_path, pieces_path), f"id {kind}, a array<int>, b array<int>"))
+        _encode(ranks_path, pieces_path), f"id {kind}, a binary, b binary"))
 
     tokens = rank_tokens(ranks_path), piece_tokens(pieces_path)
     sizes = tuple(np.array([len(t) for t in side]) for side in tokens)
     number = PerfectHash(possible_pairs(*tokens))
 
-    def links(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        a, b, a_last, b_last = _ends(block, sizes)
-        return a_last, b_last, number(a[a_last].astype(np.uint64) << np.uint64(32) | b[b_last].astype(np.uint64))
+    def links(block: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Of both sides: ids, where rows begin, and positions of linked tokens; and the number of each link's pair."""
+        ids, begins = zip(*(_unpacked(block.column(c), _number(len(t))) for c, t in zip("ab", tokens, strict=True)), strict=True)
+        last = _common_ends(ids, sizes)
+        a, b = (i[at].astype(np.uint64) for i, at in zip(ids, last, strict=True))
+        return ids, begins, last, number(a << np.uint64(32) | b)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(number.keys), dtype=np.int64)
         for batch in batches:
             for block in _blocks(batch):
-                counts += np.bincount(links(block)[2], minlength=len(counts))
+                counts += np.bincount(links(block)[3], minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["vector"])
 
     counts = tree_summed(encoded.select("a", "b").mapInArrow(count, "vector binary"), np.zeros(len(number.keys), dtype=np.int64))
@@ -206,15 +221,14 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ran
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):
-                a_last, b_last, pair = links(block)
-                columns, rows = [], []
-                for side, last in (("a", a_last), ("b", b_last)):
-                    begin = np.cumsum([0, *pc.list_value_length(block.column(side)).to_numpy(zero_copy_only=False)])
-                    rows.append(np.searchsorted(last, begin).astype(np.int32))
-                    owner = np.repeat(np.arange(len(block)), np.diff(rows[-1]))
-                    columns.append((last - begin[owner]).astype(np.int32))
+                ids, begins, last, pair = links(block)
+                starts = [np.searchsorted(at, begin).astype(np.int32) for at, begin in zip(last, begins, strict=True)]
+                owner = np.repeat(np.arange(len(block)), np.diff(starts[0]))
+                placed = [(at - begin[owner]).astype(np.int32) for at, begin in zip(last, begins, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*block.columns, *(pa.ListArray.from_arrays(rows[0], pa.array(c)) for c in (*columns, counts[pair], best[pair]))],
+                    [block.column(0), *(pa.ListArray.from_arrays(begin.astype(np.int32), pa.array(i.astype(np.int32)))
+                                        for i, begin in zip(ids, begins, strict=True)),
+                     *(pa.ListArray.from_arrays(starts[0], pa.array(c)) for c in (*placed, counts[pair], best[pair]))],
                     names=[id_col, "a", "b", "a_last", "b_last", "count", "best"])
 
     columns = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string" if summary else
