@@ -7,15 +7,18 @@ column. Quantiles are exact and distributed (see :mod:`retentio.operators.orderi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio import spec
 from retentio.functions.columns import (band_bounds, band_label, gas_segment,
                                         right_closed_band)
-from retentio.operators.ordering import exact_quantiles, row_positions, running_sums
+from retentio.operators.ordering import exact_quantiles, row_positions, running_sums, with_counts_below
+from retentio.session import materialize
 
 # Right-closed business bands: inner edges per feature.
 TENURE_EDGES = [365.0, 1095.0, 1825.0]
@@ -530,18 +533,6 @@ def segment_score_profile(scored: DataFrame, score: str = "predicted_probability
 
 # ------------------------------------------------------------------- rank correlation
 
-def _average_ranks(long: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
-    """Average rank (ties share the mean rank) of ``value`` within ``groups``."""
-    counts = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_m"))
-    cum = running_sums(counts, groups, [value], ["_m"])
-    return cum.select(*groups, value,
-                      (F.col("cum__m") - (F.col("_m") - 1) / 2.0).alias(out))
-
-
-def _pearson(x: str, y: str) -> Column:
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-
-
 def spearman_to_target(train: DataFrame, features: Sequence[str] | None = None,
                        label: str = spec.LABEL) -> DataFrame:
     """Rank correlation of each numeric feature with the 0/1 label, strongest first.
@@ -567,26 +558,54 @@ def spearman_to_target(train: DataFrame, features: Sequence[str] | None = None,
     return out.select("feature", "rho", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def _rank_products(left: list[int], right: list[int], width: int):
+    """For ``mapInArrow`` over lists of ``(column, away)``: a partition's sum of products for each pair of columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            lists = batch.column(0)
+            entries = lists.flatten()
+            away = np.zeros((len(lists), width))
+            away[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), entries.field(0).to_numpy()] = entries.field(1).to_numpy()
+            total += away.T @ away
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(left), dtype=np.int32)), *(
+            pa.array(total[a, b]) for a, b in ((left, right), (left, left), (right, right)))], names=["pair", "xy", "xx", "yy"])
+    return run
+
+
 def spearman_pairs(train: DataFrame, features: Sequence[str] | None = None,
                    threshold: float = 0.90, label: str = spec.LABEL) -> DataFrame:
     """Rank correlation of every unordered feature pair over rows where both are present.
 
-    Each row is expanded once per feature pair (a number fixed by the schema), and the
-    average ranks are recomputed per pair on the rows where both values exist.
+    Each feature is ranked once, and once more for every other set of rows in which some
+    features are null together, since such rows don't count for those pairs. A row's ranks
+    then meet in one vector, and each partition adds up one matrix of their products.
     """
     feats = list(features) if features is not None else numeric_feature_columns(train, (label,))
     pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i + 1:]]
-    cast = train.select(*[F.col(c).cast("double").alias(c) for c in feats])
-    arr = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                             F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
-    long = (cast.select(F.explode(arr).alias("p")).select("p.*")
-            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    g = ["feature_a", "feature_b"]
-    rx = _average_ranks(long, g, "x", "_rx")
-    ry = _average_ranks(long, g, "y", "_ry")
-    joined = long.join(rx, [*g, "x"]).join(ry, [*g, "y"])
-    rho = joined.groupBy(*g).agg(F.when(F.count(F.lit(1)) >= 2, _pearson("_rx", "_ry"))
-                                 .alias("rho"))
-    names = train.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
-    return names.join(rho, g, "left").select(
-        *g, "rho", F.coalesce(F.abs("rho") >= threshold, F.lit(False)).alias("high"))
+    rows = materialize(train.select(F.monotonically_increasing_id().alias("_id"), *[F.col(c).cast("double").alias(c) for c in feats]))
+    # Equal for features that are null in the same rows, null for those without nulls.
+    gaps = rows.agg(*[F.bit_xor(F.when(F.col(c).isNull(), F.xxhash64("_id"))).alias(c) for c in feats]).first().asDict()
+    first_with = {gaps[c]: c for c in reversed(feats)}
+
+    def ranked_for(feature: str, other: str) -> tuple[str, str]:
+        """The feature, and one whose nulls are left out of its ranks (itself if the other adds none)."""
+        return feature, feature if gaps[other] in (None, gaps[feature]) else first_with[gaps[other]]
+
+    sides = [(ranked_for(a, b), ranked_for(b, a)) for a, b in pairs]
+    columns = {c: i for i, c in enumerate(dict.fromkeys(c for side in sides for c in side))}
+    values = rows.select("_id", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.when(F.col(other).isNotNull(), F.col(c)).alias("value"))
+        for (c, other), i in columns.items()])).alias("c")).select("_id", "c.*").where("value is not null")
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("column").agg(F.sum("n").alias("size"))  # one row per column
+    # Average ranks less their mean, so that nulls may count as 0.
+    away = F.col("at_or_below") - (F.col("equal") - 1) / 2 - (F.col("size") + 1) / 2
+    vectors = (with_counts_below(values, counts, ["column"], "value", "n", spread="_id").join(sizes, "column")
+               .groupBy("_id").agg(F.collect_list(F.struct("column", away.alias("away"))).alias("ranks")).select("ranks"))
+    left, right = ([columns[side[i]] for side in sides] for i in (0, 1))
+    sums = vectors.mapInArrow(_rank_products(left, right, len(columns)), "pair int, xy double, xx double, yy double").groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in ("xy", "xx", "yy")])
+    names = train.sparkSession.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "pair int, feature_a string, feature_b string")
+    return names.join(sums, "pair", "left").withColumn("rho", F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))).select(
+        "feature_a", "feature_b", "rho", F.coalesce(F.abs("rho") >= threshold, F.lit(False)).alias("high"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from retentio.operators.ordering import exact_quantiles, row_positions, running_sums
+from retentio.operators.ordering import exact_quantiles, row_positions, running_sums, with_counts_below
 
 
 def _frame(spark, n=400, seed=3):
@@ -57,3 +58,33 @@ def test_exact_quantiles_small_case(spark):
     out = exact_quantiles(df, [], "x", {"q1": 0.25, "median": 0.5}).first()
     assert out["q1"] == 2.5
     assert out["median"] == 7.0
+
+
+def test_counts_below_match_a_plain_count(spark):
+    pdf, df = _frame(spark)
+    known = spark.createDataFrame([("a", -0.5, 3), ("a", 0.5, 4), ("b", 0.5, 5), ("b", 9.0, 6)], "g string, v double, n long")
+    odd = spark.createDataFrame([("a", None, "no value", 0), ("c", 0.5, "no counts", 0)], df.schema)
+    out = with_counts_below(df.union(odd), known, ["g"], "v", "n", spread="id", buckets=6).toPandas()
+    assert len(out) == len(pdf) + 2
+    table = known.toPandas()
+    for row in out.itertuples():
+        if np.isnan(row.v):
+            assert np.isnan(row.at_or_below) and np.isnan(row.equal)
+            continue
+        here = table[table["g"] == row.g]
+        assert row.at_or_below == here.loc[here["v"] <= row.v, "n"].sum()
+        assert row.equal == here.loc[here["v"] == row.v, "n"].sum()
+
+
+def test_a_common_value_is_counted_in_several_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0.5, id / 20000) as v")
+    counts = rows.groupBy("v").count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = with_counts_below(rows, counts, [], "v", "count", spread="id", buckets=8)
+        tasks = placed.where("v = 0.5").selectExpr("spark_partition_id() as task", "at_or_below", "equal").groupBy("task").agg(
+            F.count("*").alias("n"), F.min("at_or_below").alias("low"), F.max("at_or_below").alias("high"), F.min("equal").alias("equal")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and sum(t["n"] for t in tasks) == 10_000
+    assert {(t["low"], t["high"], t["equal"]) for t in tasks} == {(15_000, 15_000, 10_000)}

@@ -46,3 +46,17 @@ def test_correlation_of_pairs(customers):
         assert found[a, b]["rho"] == pytest.approx(both_known(table, a, b))
         assert not found[a, b]["high"]
     assert found["ties", "constant"]["rho"] is None and found["spread", "empty"]["high"] is False
+
+
+def test_pairs_with_nulls_in_different_rows(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(400):
+        price = None if rng.random() < 0.3 else float(rng.randint(0, 5))
+        rows.append((price, None if price is None else price + rng.random(), rng.choice([None, 0.0, -0.0, 1.0]), rng.random()))
+    table = spark.createDataFrame(rows, "price double, price_next double, margin double, usage double")
+    known = table.toPandas()
+    for row in profile.spearman_pairs(table, threshold=0.5).collect():
+        expected = both_known(known, row["feature_a"], row["feature_b"])
+        assert row["rho"] == pytest.approx(expected), row
+        assert row["high"] == (abs(expected) >= 0.5)
