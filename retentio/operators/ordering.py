@@ -119,33 +119,49 @@ def with_counts_below(rows: DataFrame, counts: DataFrame, groups: Sequence[str],
                     F.when(known, F.when(F.col("_last._v") == F.col("_v"), F.col("_last._m")).otherwise(0)).alias("equal")))
 
 
+def _with_text_ranges(df: DataFrame, text: str, ranges: int, name: str) -> DataFrame:
+    """Adds the number of the range that ``text`` falls into; ranges hold about equally many rows.
+
+    Their edges come from a bounded sample, the texts with the smallest hashes, so any
+    common beginning of the texts does no harm. Edges only affect balance, never results.
+    """
+    if ranges <= 1:
+        return df.withColumn(name, F.lit(0))
+    sample = df.select(text).where(F.col(text).isNotNull()).orderBy(F.xxhash64(text)).limit(32 * ranges)
+    edges = sample.agg(F.sort_array(F.collect_list(text)).alias("_t")).select(F.transform(
+        F.sequence(F.lit(1), F.lit(ranges - 1)), lambda i: F.get("_t", F.floor(i * F.size("_t") / ranges).cast("int"))))
+    return df.withColumn("_edges", edges.scalar()).withColumn(
+        name, F.coalesce(_edges_below(F.col("_edges"), F.col(text), ranges), F.lit(0))).drop("_edges")
+
+
 def row_positions(df: DataFrame, groups: Sequence[str], value: str, tiebreak: str, *,
-                  descending: bool = False, buckets: int | None = None,
-                  prefix_len: int = 2, name: str = "position") -> DataFrame:
+                  descending: bool = False, buckets: int | None = None, name: str = "position") -> DataFrame:
     """Adds the 1-based position of each row within ``groups``, ordered by ``value``
     (ascending or descending) and then by ``tiebreak`` ascending.
 
     Positions are built in three levels so that no single value, however common,
     is handled by one task: distinct values get start offsets from
-    :func:`running_sums`; inside a value, rows are split by a prefix of the
-    tie-break text (an order-preserving cut); the final ``row_number`` runs per
-    (group, value, prefix). ``value`` must not be null.
+    :func:`running_sums`; inside a value, rows are split by ranges of the tie-break
+    text; the final ``row_number`` runs per (group, value, range). ``value`` must not
+    be null.
     """
     cols = df.columns
+    if buckets is None:
+        buckets = default_buckets(df.sparkSession)
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_m"))
     starts = running_sums(counts, groups, [value], ["_m"], descending=descending,
                           buckets=buckets).select(
         *groups, value, (F.col("cum__m") - F.col("_m")).alias("_before_value"))
-    pfx = df.withColumn("_pfx", F.substring(F.col(tiebreak), 1, prefix_len))
-    pcounts = pfx.groupBy(*groups, value, "_pfx").agg(F.count(F.lit(1)).alias("_pm"))
-    wp = (Window.partitionBy(*groups, value).orderBy("_pfx")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    pstarts = (pcounts.select(*groups, value, "_pfx",
-                              F.coalesce(F.sum("_pm").over(wp), F.lit(0)).alias("_before_pfx"))
+    ranged = _with_text_ranges(df, tiebreak, buckets, "_range")
+    sizes = ranged.groupBy(*groups, value, "_range").agg(F.count(F.lit(1)).alias("_rm"))
+    earlier = (Window.partitionBy(*groups, value).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (sizes.select(*groups, value, "_range",
+                            F.coalesce(F.sum("_rm").over(earlier), F.lit(0)).alias("_before_range"))
                .join(starts, [*groups, value], "inner"))
-    w = Window.partitionBy(*groups, value, "_pfx").orderBy(F.col(tiebreak).asc())
-    return (pfx.join(pstarts, [*groups, value, "_pfx"], "inner")
-            .select(*cols, (F.col("_before_value") + F.col("_before_pfx")
+    w = Window.partitionBy(*groups, value, "_range").orderBy(F.col(tiebreak).asc())
+    return (ranged.join(offsets, [*groups, value, "_range"], "inner")
+            .select(*cols, (F.col("_before_value") + F.col("_before_range")
                             + F.row_number().over(w)).cast("long").alias(name)))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from retentio.operators.ordering import exact_quantiles, row_positions, running_sums, with_counts_below
+from retentio.operators.ordering import _with_text_ranges, exact_quantiles, row_positions, running_sums, with_counts_below
 
 
 def _frame(spark, n=400, seed=3):
@@ -36,7 +36,7 @@ def test_running_sums_match_cumsum(spark):
 
 def test_row_positions_follow_value_then_id(spark):
     pdf, df = _frame(spark)
-    out = row_positions(df, ["g"], "v", "id", buckets=4, prefix_len=1).toPandas()
+    out = row_positions(df, ["g"], "v", "id", buckets=4).toPandas()
     ref = pdf.sort_values(["g", "v", "id"]).copy()
     ref["pos"] = ref.groupby("g").cumcount() + 1
     m = out.merge(ref[["id", "pos"]], on="id")
@@ -44,6 +44,14 @@ def test_row_positions_follow_value_then_id(spark):
     assert (m["position"] == m["pos"]).all()
 
 
+def test_ties_are_split_although_their_ids_begin_alike(spark):
+    rows = spark.range(5_000).selectExpr("format_string('customer-%08d', id) as id", "0.5 as v")
+    sizes = [r["count"] for r in _with_text_ranges(rows, "id", 4, "part").groupBy("part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2_500
+    placed = row_positions(rows, [], "v", "id", buckets=4)
+    assert placed.where("position != int(substring(id, 10)) + 1").count() == 0
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark):
     pdf, df = _frame(spark)
     probs = {"p01": 0.01, "q1": 0.25, "med": 0.5, "q3": 0.75, "p99": 0.99}
