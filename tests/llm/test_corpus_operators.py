@@ -122,6 +122,26 @@ def test_near_lines_match_brute_force(spark):
     assert {r["doc_id"] for r in got} == gone and 30 < len(gone) < 100
 
 
+def test_shared_keys_come_out_once_however_they_arrive(monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART_KEYS", 2)
+    rng = np.random.default_rng(3)
+    members = np.zeros(600, dtype=line_dedup.MEMBER)
+    members["key"], members["n"], members["words"] = rng.integers(0, 250, 600), np.arange(600), 10
+    members["odd"] = np.where(rng.random(600) < 0.5, 0, (1 << 40) - 1)
+    part = np.sort(rng.integers(0, 2, 60))
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(part.astype(np.int32)), pa.array([m.tobytes() for m in np.split(members, 60)], pa.binary())], names=["part", "members"])
+    got = pa.Table.from_batches(line_dedup._shared_keys(iter([rows.slice(0, 25), rows.slice(25)]))).to_pylist()
+
+    groups = {}
+    for p, m in zip(np.repeat(part, 10), members, strict=True):
+        groups.setdefault((int(p), int(m["key"])), []).append(m)
+    wanted = [(p, key, int(m["n"]), int(g[0]["n"])) for (p, key), g in groups.items() for m in g[1:]
+              if len(g) > 2 or m["odd"] == g[0]["odd"]]
+    assert sorted((r["part"], r["key"], r["n"], r["b_n"]) for r in got) == sorted(wanted)
+    assert any(len(g) == 2 and g[0]["odd"] != g[1]["odd"] for g in groups.values())
+
+
 def test_rows_with_one_id_keep_their_own_lines(spark):
     rows = [(1, "alpha one\nbeta two"), (1, "beta two\ngamma three"), (2, "gamma three"), (2, "gamma three"), (None, "beta two")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
