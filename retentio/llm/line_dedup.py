@@ -9,28 +9,30 @@ first pairs that no edits within the bound could all break. The order puts rare
 first, which keeps unlike lines apart; any order finds all near lines.
 
 Each key carries one bit for every word class that the line has an odd number of times. An
-edit changes at most two of these bits, which rules out most unlike lines before any text is
-moved. The edit distance of the lines that remain is then computed.
+edit changes at most two of these bits, which rules out most unlike lines. Long lines need
+more bits for that; only lines that share a key get them. The edit distance of the lines
+that remain is then computed. Until then a line is known by its hash, and its words are
+read from the texts whenever a step needs them, so no step moves or keeps all lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.llm.tables import shuffles_freed, written
+from retentio.llm.tables import shuffles_freed, tables_freed, written
 from retentio.llm.textbytes import Runs, Texts, in_blocks, mixed, ranges
 
 NEAR = 5  #: one word in so many may differ between near lines
 ONE_EDIT = 2 * NEAR - 1  #: words up to which a line may differ in one word only
 KINDS = 1 << 18  #: counts of words and of word pairs are kept by hash, in so many classes each
-WIDE = 16  #: words of 64 bits that tell candidates apart before their distance is computed
+WIDE = 4  #: words of 64 bits that tell candidates apart before their distance is computed
 PART_KEYS = 1 << 20  #: keys that are sorted at once
-#: A key of a line, with the line's number, how many words it has, and their bits.
+#: A key of a line, with the line's hash ``n``, how many words it has, and their bits.
 MEMBER = np.dtype([("key", np.uint32), ("n", np.int64), ("words", np.uint32), ("odd", np.uint64)])
 
 
@@ -46,40 +48,39 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return owner, number, first, last
 
 
+def _word_lines(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of lines that hold a word: row and number of each, all their words, and where its own start and end."""
+    for row, texts in in_blocks(column):
+        owner, number, first, last = _lines(texts)
+        keep = last > first
+        if keep.any():
+            yield owner[keep] + row, number[keep], texts.words(), first[keep], last[keep]
+
+
+def _hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return Runs(words).hash(first, last).view(np.int64)
+
+
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows for lines that hold a word: id, number and hash."""
     for batch in batches:
-        for row, texts in in_blocks(batch.column(1)):
-            owner, number, first, last = _lines(texts)
-            keep = last > first
+        for row, number, words, first, last in _word_lines(batch.column(1)):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner[keep] + row)), pa.array(number[keep].astype(np.int32)),
-                 pa.array(Runs(texts.words()).hash(first[keep], last[keep]).view(np.int64))], names=["id", "line", "hash"])
+                [batch.column(0).take(pa.array(row)), pa.array(number.astype(np.int32)), pa.array(_hashes(words, first, last))],
+                names=["id", "line", "hash"])
 
 
-def _line_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """As ``_line_hashes``, with a code of four bytes for each word."""
+def _line_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of lines, how many words they have, and bits as in the keys, but ``64 * WIDE`` of them."""
     for batch in batches:
-        for row, texts in in_blocks(batch.column(1)):
-            owner, number, first, last = _lines(texts)
-            keep = last > first
-            words = texts.words()
-            # Every word is in a line that is kept, so the codes of these lines follow one another.
-            ends = np.append(first[keep], len(words)) * 4
-            codes = pa.LargeBinaryArray.from_buffers(pa.large_binary(), int(keep.sum()), [
-                None, pa.py_buffer(ends), pa.py_buffer(words.astype(np.uint32))])
+        for _, _, words, first, last in _word_lines(batch.column(0)):
+            hashes, at = np.unique(_hashes(words, first, last), return_index=True)
+            kind = words >> np.uint64(20)
+            bit, place = np.uint64(1) << kind % np.uint64(64), kind // np.uint64(64) % np.uint64(WIDE)
+            bits = [np.bitwise_xor.reduceat(np.where(place == k, bit, np.uint64(0)), first)[at].view(np.int64) for k in range(WIDE)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner[keep] + row)), pa.array(number[keep].astype(np.int32)),
-                 pa.array(Runs(words).hash(first[keep], last[keep]).view(np.int64)), codes.cast(pa.binary())],
-                names=["id", "line", "hash", "codes"])
-
-
-def _words(codes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of lines given by their codes, as hashes, and where those of each line start and end."""
-    ends = np.frombuffer(codes.cast(pa.large_binary()).buffers()[1], dtype=np.int64)[:len(codes) + 1] // 4
-    data = codes.buffers()[2]
-    words = np.frombuffer(data, dtype=np.uint32)[ends[0]:ends[-1]] if data is not None else np.zeros(0, dtype=np.uint32)
-    return mixed(words.astype(np.uint64)), ends[:-1] - ends[0], ends[1:] - ends[0]
+                [pa.array(c) for c in (hashes, (last - first)[at].astype(np.int32), *bits)],
+                names=["n", "words", *(f"bits{k}" for k in range(WIDE))])
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -94,21 +95,22 @@ def _kinds(hashes: np.ndarray) -> np.ndarray:
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 * KINDS, dtype=np.int64)
     for batch in batches:
-        words, first, last = _words(batch.column(0))
-        at, _ = ranges(first, last - first - 1)
-        counts[:KINDS] += np.bincount(_kinds(words), minlength=KINDS)
-        counts[KINDS:] += np.bincount(_kinds(_pairs(words)[at]), minlength=KINDS)
+        for _, _, words, first, last in _word_lines(batch.column(0)):
+            # Pairs over the end of a line don't count.
+            inside = np.ones(len(words), dtype=bool)
+            inside[last - 1] = False
+            counts[:KINDS] += np.bincount(_kinds(words), minlength=KINDS)
+            counts[KINDS:] += np.bincount(_kinds(_pairs(words)[inside[:-1]]), minlength=KINDS)
     kinds = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts[kinds])], names=["kind", "n"])
 
 
-def _weights(lines: DataFrame) -> np.ndarray:
-    """Logarithms of how often each class of words, and then of word pairs, comes in a part of the lines."""
-    some = lines.where(F.pmod("n", F.lit(8)) == 0).select("codes")
-    rows = some.mapInArrow(_count_kinds, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
-    weights = np.zeros(2 * KINDS, dtype=np.uint8)
-    weights[rows["kind"].to_numpy(dtype=np.int64)] = 4 * np.log2(1 + rows["n"].to_numpy(dtype=float))
-    return weights
+def _counts(texts: DataFrame) -> np.ndarray:
+    """How often each class of words, and then of word pairs, comes in all lines."""
+    rows = texts.select("text").mapInArrow(_count_kinds, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2 * KINDS, dtype=np.int64)
+    counts[rows["kind"].to_numpy(dtype=np.int64)] = rows["n"]
+    return counts
 
 
 def _variants(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,8 +132,9 @@ def _rare_pairs(weights: np.ndarray, words: np.ndarray, first: np.ndarray, last:
     pair, weight = _pairs(words)[at], weights[_kinds(words)].astype(np.uint64)
     # Common pairs of rare words, as in names and set phrases, come late too.
     weight = weight[at] + weight[at + 1] + np.uint64(2) * weights[KINDS + _kinds(pair)]
-    pair = pair >> np.uint64(10) | weight << np.uint64(54)
-    order = np.lexsort((pair, line))
+    # A pair is known by its weight and 33 bits; with the line before them, one sort orders all.
+    pair = pair >> np.uint64(31) | np.minimum(weight, np.uint64(2047)) << np.uint64(33)
+    order = np.argsort(line.astype(np.uint64) << np.uint64(44) | pair)
     rank = np.empty(len(at), dtype=np.int64)
     rank[order] = np.arange(len(at)) - (np.cumsum(size - 1) - (size - 1))[line[order]]
     # Near lines differ in at most a fourth of the shorter one's words. An edit breaks two neighbouring pairs.
@@ -168,22 +171,23 @@ def _packed_keys(weights: np.ndarray, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held = [], 0
         for batch in batches:
-            words, first, last = _words(batch.column(1))
-            if not len(words):
-                continue
-            numbers = batch.column(0).to_numpy()
-            odd = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), first)
-            keys, lines = (np.concatenate(c) for c in zip(_variants(words, first, last), _rare_pairs(weights, words, first, last), strict=True))
-            keys = mixed(keys)
-            members = np.empty(len(keys), dtype=MEMBER)
-            members["key"], members["n"] = keys.astype(np.uint32), numbers[lines]
-            members["words"], members["odd"] = (last - first)[lines], odd[lines]
-            if len(members):
-                blocks.append(((keys >> np.uint64(32)) % np.uint64(parts), members))
-                held += len(members)
-            if held >= PART_KEYS:
-                yield packed(blocks)
-                blocks, held = [], 0
+            for _, _, words, first, last in _word_lines(batch.column(0)):
+                hashes = _hashes(words, first, last)
+                odd = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(40)) % np.uint64(64), first)
+                # Copies of a line have the same keys.
+                once = np.sort(np.unique(hashes, return_index=True)[1])
+                keys, lines = (np.concatenate(c) for c in zip(
+                    _variants(words, first[once], last[once]), _rare_pairs(weights, words, first[once], last[once]), strict=True))
+                keys, lines = mixed(keys), once[lines]
+                members = np.empty(len(keys), dtype=MEMBER)
+                members["key"], members["n"] = keys.astype(np.uint32), hashes[lines]
+                members["words"], members["odd"] = (last - first)[lines], odd[lines]
+                if len(members):
+                    blocks.append(((keys >> np.uint64(32)) % np.uint64(parts), members))
+                    held += len(members)
+                if held >= PART_KEYS:
+                    yield packed(blocks)
+                    blocks, held = [], 0
         if blocks:
             yield packed(blocks)
     return run
@@ -203,7 +207,12 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     more than two lines of a key are held, however many share it.
     """
     def merged(held: np.ndarray, told: np.ndarray, blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-        members = np.concatenate([held, *blocks])
+        new = np.concatenate(blocks)
+        # Copies of a line come from many texts; one of them is enough.
+        each = new["key"].astype(np.uint64) << np.uint64(32) | new["n"].astype(np.uint64) >> np.uint64(32)
+        order = np.argsort(each)
+        again = (each[order[1:]] == each[order[:-1]]) & (new["n"][order[1:]] == new["n"][order[:-1]])
+        members = np.concatenate([held, np.delete(new, order[1:][again])])
         told = np.concatenate([told, np.zeros(len(members) - len(held), dtype=bool)])
         order = np.argsort(members["key"], kind="stable")
         members, told = members[order], told[order]
@@ -212,15 +221,12 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, group = ranges(np.zeros(len(heads), dtype=np.int64), size)
         rest = np.flatnonzero((rank > 0) & ~told)
         head = members[heads[group[rest]]]
-        out = (size[group[rest]] > 2) | _alike(members[rest], head)
+        out = ((size[group[rest]] > 2) | _alike(members[rest], head)) & (members["n"][rest] != head["n"])
         rest, head = rest[out], head[out]
         told[rest] = True
-        columns = [members["key"][rest].astype(np.int64), *(
-            m[c].astype(t).view(np.int64 if t == np.uint64 else t) for m in (members[rest], head)
-            for c, t in (("n", np.int64), ("words", np.int32), ("odd", np.uint64)))]
         keep = rank < 2
         return members[keep], told[keep], pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in columns], names=["key", "n", "words", "odd", "b_n", "b_words", "b_odd"])
+            [pa.array(c) for c in (members["key"][rest].astype(np.int64), members["n"][rest], head["n"])], names=["key", "n", "b_n"])
 
     def of_part(part: int, *state) -> pa.RecordBatch:
         rows = merged(*state)[2]
@@ -245,61 +251,49 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines as two strings with a character for each word, from different bits of its hash.
-
-    With them come bits as in the keys, but ``64 * WIDE`` of them, which also tell long lines apart.
-    """
+    """Lines as two strings with a character for each word, from different bits of its hash."""
     for batch in batches:
-        words, first, last = _words(batch.column(1))
-        ends = pa.py_buffer(np.append(first, len(words)) * 4)
-        spelled = []
-        for shift in (0, 30):
-            code = ((words >> np.uint64(shift)) % np.uint64(1 << 20)).astype(np.uint32) + 0x10000
-            utf8 = np.stack([0xF0 | code >> 18, *(0x80 | code >> k & 63 for k in (12, 6, 0))], axis=1).astype(np.uint8)
-            spelled.append(pa.LargeStringArray.from_buffers(len(first), ends, pa.py_buffer(utf8.tobytes())).cast(pa.string()))
-        kind = words >> np.uint64(20)
-        bit, place = np.uint64(1) << kind % np.uint64(64), kind // np.uint64(64) % np.uint64(WIDE)
-        bits = [pa.array(np.bitwise_xor.reduceat(np.where(place == k, bit, np.uint64(0)), first).view(np.int64))
-                if len(first) else pa.array([], pa.int64()) for k in range(WIDE)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *spelled, *bits], names=["n", "one", "two", *(f"bits{k}" for k in range(WIDE))])
-
-
-def _near_lines(lines: DataFrame) -> DataFrame:
-    """Numbers ``n`` of those ``lines`` ``(n, codes)`` that one with a smaller number nearly equals."""
-    words = lines.agg(F.sum(F.length("codes")) / 4).first()[0] or 0
-    packed = lines.select("n", "codes").mapInArrow(
-        _packed_keys(_weights(lines), 1 + int(words / PART_KEYS)), "part int, members binary")
-    keys = written(packed.repartition("part").sortWithinPartitions("part").mapInArrow(
-        _shared_keys, "key long, n long, words int, odd long, b_n long, b_words int, b_odd long, part int"))
+        for _, _, words, first, last in _word_lines(batch.column(0)):
+            # Every word is in one of these lines, so their characters follow one another.
+            ends, spelled = pa.py_buffer(np.append(first, len(words)) * 4), []
+            for shift in (0, 30):
+                code = ((words >> np.uint64(shift)) % np.uint64(1 << 20)).astype(np.uint32) + 0x10000
+                utf8 = np.stack([0xF0 | code >> 18, *(0x80 | code >> k & 63 for k in (12, 6, 0))], axis=1).astype(np.uint8)
+                spelled.append(pa.LargeStringArray.from_buffers(len(first), ends, pa.py_buffer(utf8.tobytes())).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words, first, last)), *spelled], names=["n", "one", "two"])
+
+
+def _near_lines(texts: DataFrame, firsts: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Hashes ``n`` of those lines of ``texts`` that an earlier one nearly equals; ``firsts`` has the place of each line."""
+    counts = _counts(texts)
+    weights = (4 * np.log2(1 + counts)).astype(np.uint8)
+    packed = texts.select("text").mapInArrow(
+        _packed_keys(weights, 1 + int(counts[:KINDS].sum() / PART_KEYS)), "part int, members binary")
+    keys = kept(packed.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _shared_keys, "key long, n long, b_n long, part int"))
+    keys = keys.select("part", "key", "n").union(keys.select("part", "key", "b_n").distinct())
+    bits = [f"bits{k}" for k in range(WIDE)]
+    lines = kept(texts.select("text").mapInArrow(_line_bits, "n long, words int, " + ", ".join(f"{b} long" for b in bits))
+                 .dropDuplicates(["n"]).join(keys.select("n").distinct(), "n", "left_semi")
+                 .join(firsts.select(F.col("hash").alias("n"), "first"), "n"))
+    members = keys.join(lines, "n").select("part", "key", F.struct("first", "n", "words", *bits).alias("line"))
+    most = F.floor(F.greatest("line.words", "other.words") / NEAR).cast("int")
+    alike = (F.col("other.first") < F.col("line.first")) & (F.abs(F.col("line.words") - F.col("other.words")) <= most) & (
+        sum(F.bit_count(F.col(f"line.{b}").bitwiseXOR(F.col(f"other.{b}"))) for b in bits) <= 2 * most)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        most = F.floor(F.greatest("words", "b_words") / NEAR).cast("int")
-        pairs = written(pairs.where((F.col("b_n") != F.col("n")) & (F.abs(F.col("words") - F.col("b_words")) <= most) & (
-            F.bit_count(F.col("odd").bitwiseXOR(F.col("b_odd"))) <= 2 * most)).select(
-            F.greatest("n", "b_n").alias("n"), F.least("n", "b_n").alias("b_n"), most.alias("most")).distinct())
+        pairs = kept(pairs.where(alike).select("line.n", F.col("other.n").alias("b_n"), most.alias("most")).distinct())
         either = pairs.select("n").union(pairs.select("b_n")).distinct()
-        spelled = written(lines.select("n", "codes").join(either, "n", "left_semi").mapInArrow(
-            _spelled, "n long, one string, two string, " + ", ".join(f"bits{k} long" for k in range(WIDE))))
-        bits = spelled.drop("one", "two")
-        apart = " + ".join(f"bit_count(bits{k} ^ b_bits{k})" for k in range(WIDE))
-        pairs = written(pairs.join(bits, "n").join(bits.toDF(*(f"b_{c}" for c in bits.columns)), "b_n")
-                        .selectExpr("n", "b_n", "most", f"{apart} as apart").where("apart <= 2 * most"))
-        one, other = spelled.select("n", "one", "two"), spelled.selectExpr("n as b_n", "one as b_one", "two as b_two")
-
-        def near(some: DataFrame) -> DataFrame:
-            # Unlike words may share a character in one of the strings, so both must be near.
-            return written(some.join(one, "n").join(other, "b_n").where(
-                "levenshtein(one, b_one, most) >= 0 and levenshtein(two, b_two, most) >= 0").select("n").distinct())
-
-        # One near line is enough, and the one with the fewest different bits mostly is near.
-        found = near(pairs.groupBy("n").agg(F.min(F.struct("apart", "b_n", "most")).alias("best")).select("n", "best.*"))
-        return found.union(near(pairs.join(found, "n", "left_anti")))
-
-    # Most near lines are near the first of a group, which spares large groups all other pairs.
-    near = verified(keys)
-    others = keys.select("part", "key", F.col("n").alias("b_n"), F.col("words").alias("b_words"), F.col("odd").alias("b_odd"))
-    left = keys.select("part", "key", "n", "words", "odd").join(near, "n", "left_anti")
-    return near.union(verified(left.join(others, ["part", "key"]).where("b_n < n")))
+        one = kept(texts.select("text").mapInArrow(_spelled, "n long, one string, two string")
+                   .join(either, "n", "left_semi").dropDuplicates(["n"]))
+        # Unlike words may share a character in one of the strings, so both must be near.
+        return kept(pairs.join(one, "n").join(one.toDF("b_n", "b_one", "b_two"), "b_n").where(
+            "levenshtein(one, b_one, most) >= 0 and levenshtein(two, b_two, most) >= 0").select("n").distinct())
+
+    # Most near lines are near the earliest of a group, which spares large groups all other pairs.
+    near = verified(members.withColumn("other", F.min("line").over(Window.partitionBy("part", "key"))))
+    left = members.join(near, F.col("line.n") == near["n"], "left_anti")
+    return near.union(verified(left.join(members.withColumnRenamed("line", "other"), ["part", "key"]).where(alike)))
 
 
 def with_repeated_lines(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
@@ -308,14 +302,10 @@ def with_repeated_lines(docs: DataFrame, id_col: str, text_col: str, name: str)
     own = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
     texts = docs.select(own.alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     row = f"id {texts.schema['id'].dataType.simpleString()}, line int, hash long"
-    with shuffles_freed(docs.sparkSession):
-        firsts = texts.mapInArrow(_line_codes, f"{row}, codes binary").groupBy("hash").agg(
-            F.min(F.struct("id", "line")).alias("first"), F.any_value("codes").alias("codes")).repartitionByRange("first")
-        # Numbers grow with the place of a line's first occurrence.
-        firsts = written(firsts.sortWithinPartitions("first").select("hash", "first", "codes", F.monotonically_increasing_id().alias("n")))
-        near = _near_lines(firsts).withColumn("near", F.lit(True))
-        marked = firsts.select("hash", "first", "n").join(near, "n", "left").drop("n")
-        found = written(texts.mapInArrow(_line_hashes, row).join(marked, "hash")
+    with shuffles_freed(docs.sparkSession), tables_freed(docs.sparkSession) as kept:
+        firsts = kept(texts.mapInArrow(_line_hashes, row).groupBy("hash").agg(F.min(F.struct("id", "line")).alias("first")))
+        near = _near_lines(texts, firsts, kept).select(F.col("n").alias("hash"), F.lit(True).alias("near"))
+        found = written(texts.mapInArrow(_line_hashes, row).join(firsts.join(near, "hash", "left"), "hash")
                         .where((F.struct("id", "line") != F.col("first")) | F.col("near"))
                         .groupBy(F.col("id").alias("its document")).agg(F.collect_set("line").alias(name)))
     return docs.join(found, own == F.col("its document"), "left").drop("its document")

@@ -24,10 +24,24 @@ def written(df: DataFrame) -> DataFrame:
     Later stages then start from files that every executor reaches, so that a lost
     executor never makes the steps before run again.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/retentio-llm/{uuid.uuid4().hex}"
+    return _written_below(df, f"{shared_folder(df.sparkSession)}/retentio-llm")
+
+
+def _written_below(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def tables_freed(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``written``; what it wrote is deleted at the end."""
+    folder = f"{shared_folder(spark)}/retentio-llm/{uuid.uuid4().hex}"
+    try:
+        yield lambda df: _written_below(df, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
