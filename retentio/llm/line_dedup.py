@@ -32,6 +32,7 @@ ONE_EDIT = 2 * NEAR - 1  #: words up to which a line may differ in one word only
 KINDS = 1 << 18  #: counts of words and of word pairs are kept by hash, in so many classes each
 WIDE = 4  #: words of 64 bits that tell candidates apart before their distance is computed
 PART_KEYS = 1 << 20  #: keys that are sorted at once
+FEW = 256  #: lines of one key that are all compared by the bits in their keys
 #: A key of a line, with the line's hash ``n``, how many words it has, and their bits.
 MEMBER = np.dtype([("key", np.uint32), ("n", np.int64), ("words", np.uint32), ("odd", np.uint64)])
 
@@ -200,13 +201,29 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a["n"] != b["n"]) & (apart <= most) & (np.bitwise_count(a["odd"] ^ b["odd"]) <= 2 * most)
 
 
+def _with_partner(members: np.ndarray, rank: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether each line could be near another one of its key; of keys with over ``FEW`` lines, all could."""
+    found, n, words = size > FEW, members["n"], members["words"].astype(np.int64)
+    odd, left = members["odd"], np.flatnonzero((size > 1) & (size <= FEW))
+    left, step = left[rank[left] + 1 < size[left]], 1
+    while len(left):
+        other = left + step
+        most = np.maximum(words[left], words[other]) // NEAR
+        near = (n[left] != n[other]) & (np.abs(words[left] - words[other]) <= most) & (np.bitwise_count(odd[left] ^ odd[other]) <= 2 * most)
+        found[left[near]] = found[other[near]] = True
+        step += 1
+        left = left[rank[left] + step < size[left]]
+    return found
+
+
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines that share a key with a line met before, beside the first line met with that key.
 
-    Of two lines that have a key for themselves, only those that could be near come out. No
-    more than two lines of a key are held, however many share it.
+    Where all lines of a part fit in memory, only those that could be near another one of their
+    key come out. Else no more than two lines of a key are held, however many share it.
     """
-    def merged(held: np.ndarray, told: np.ndarray, blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    def merged(held: np.ndarray, told: np.ndarray, blocks: list[np.ndarray], whole: bool = False
+               ) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
         new = np.concatenate(blocks)
         # Copies of a line come from many texts; one of them is enough.
         each = new["key"].astype(np.uint64) << np.uint64(32) | new["n"].astype(np.uint64) >> np.uint64(32)
@@ -216,12 +233,20 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.concatenate([told, np.zeros(len(members) - len(held), dtype=bool)])
         order = np.argsort(members["key"], kind="stable")
         members, told = members[order], told[order]
+        if whole:
+            heads = np.flatnonzero(np.append(True, members["key"][1:] != members["key"][:-1]))
+            size = np.diff(np.append(heads, len(members)))
+            rank, group = ranges(np.zeros(len(heads), dtype=np.int64), size)
+            found = _with_partner(members, rank, size[group])
+            members, told = members[found], told[found]
+            if not len(members):
+                return members, told, pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["key", "n", "b_n"])
         heads = np.flatnonzero(np.append(True, members["key"][1:] != members["key"][:-1]))
         size = np.diff(np.append(heads, len(members)))
         rank, group = ranges(np.zeros(len(heads), dtype=np.int64), size)
         rest = np.flatnonzero((rank > 0) & ~told)
         head = members[heads[group[rest]]]
-        out = ((size[group[rest]] > 2) | _alike(members[rest], head)) & (members["n"][rest] != head["n"])
+        out = (whole | (size[group[rest]] > 2) | _alike(members[rest], head)) & (members["n"][rest] != head["n"])
         rest, head = rest[out], head[out]
         told[rest] = True
         keep = rank < 2
@@ -232,13 +257,16 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = merged(*state)[2]
         return rows.append_column("part", pa.array(np.full(len(rows), part, dtype=np.int32)))
 
+    def rest_of(part: int, held: np.ndarray, *state) -> pa.RecordBatch:
+        return of_part(part, held, *state, not len(held))
+
     none = np.empty(0, dtype=MEMBER), np.zeros(0, dtype=bool)
     part, held, told, blocks, waiting = None, *none, [], 0
     for batch in batches:
         for now, block in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             if now != part:
                 if blocks:
-                    yield of_part(part, held, told, blocks)
+                    yield rest_of(part, held, told, blocks)
                 part, held, told, blocks, waiting = now, *none, [], 0
             blocks.append(np.frombuffer(block.as_buffer(), dtype=MEMBER))
             waiting += len(blocks[-1])
@@ -247,7 +275,43 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield rows.append_column("part", pa.array(np.full(len(rows), part, dtype=np.int32)))
                 blocks, waiting = [], 0
     if blocks:
-        yield of_part(part, held, told, blocks)
+        yield rest_of(part, held, told, blocks)
+
+
+def _earliest_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of lines sorted by part, key and place: each with the earliest one of its key that it could be near."""
+    def found(rows: np.ndarray) -> pa.RecordBatch:
+        new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))
+        heads = np.flatnonzero(new)
+        head = heads[np.cumsum(new) - 1]
+        n, words, bits = rows[:, 2], rows[:, 3], rows[:, 4:]
+        left, step, pairs = np.flatnonzero(~new), 0, []
+        while len(left):
+            other = head[left] + step
+            most = np.maximum(words[left], words[other]) // NEAR
+            near = (np.abs(words[left] - words[other]) <= most) & (
+                np.bitwise_count((bits[left] ^ bits[other]).view(np.uint64)).sum(axis=1, dtype=np.int64) <= 2 * most)
+            pairs.append((n[left[near]], n[other[near]], most[near]))
+            step += 1
+            left = left[~near]
+            left = left[head[left] + step < left]
+        pairs = [np.unique(np.stack([np.concatenate(c) for c in zip(*pairs, strict=True)]), axis=1)] if pairs else [np.zeros((3, 0), dtype=np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in pairs[0]], names=["n", "b_n", "most"])
+
+    blocks, waiting = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        blocks.append(np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], axis=1))
+        waiting += len(batch)
+        if waiting >= PART_KEYS // 4 and (blocks[-1][0, :2] != blocks[-1][-1, :2]).any():
+            rows = np.concatenate(blocks)
+            # The last key may go on in the next batch.
+            last = len(rows) - int((rows[::-1, :2] != rows[-1, :2]).any(axis=1).argmax())
+            yield found(rows[:last])
+            blocks, waiting = [rows[last:]], len(rows) - last
+    if blocks:
+        yield found(np.concatenate(blocks))
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,13 +340,9 @@ def _near_lines(texts: DataFrame, firsts: DataFrame, kept: Callable[[DataFrame],
     lines = kept(texts.select("text").mapInArrow(_line_bits, "n long, words int, " + ", ".join(f"{b} long" for b in bits))
                  .dropDuplicates(["n"]).join(keys.select("n").distinct(), "n", "left_semi")
                  .join(firsts.select(F.col("hash").alias("n"), "first"), "n"))
-    members = keys.join(lines, "n").select("part", "key", F.struct("first", "n", "words", *bits).alias("line"))
-    most = F.floor(F.greatest("line.words", "other.words") / NEAR).cast("int")
-    alike = (F.col("other.first") < F.col("line.first")) & (F.abs(F.col("line.words") - F.col("other.words")) <= most) & (
-        sum(F.bit_count(F.col(f"line.{b}").bitwiseXOR(F.col(f"other.{b}"))) for b in bits) <= 2 * most)
+    members = keys.join(lines, "n")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = kept(pairs.where(alike).select("line.n", F.col("other.n").alias("b_n"), most.alias("most")).distinct())
         either = pairs.select("n").union(pairs.select("b_n")).distinct()
         one = kept(texts.select("text").mapInArrow(_spelled, "n long, one string, two string")
                    .join(either, "n", "left_semi").dropDuplicates(["n"]))
@@ -290,10 +350,17 @@ def _near_lines(texts: DataFrame, firsts: DataFrame, kept: Callable[[DataFrame],
         return kept(pairs.join(one, "n").join(one.toDF("b_n", "b_one", "b_two"), "b_n").where(
             "levenshtein(one, b_one, most) >= 0 and levenshtein(two, b_two, most) >= 0").select("n").distinct())
 
-    # Most near lines are near the earliest of a group, which spares large groups all other pairs.
-    near = verified(members.withColumn("other", F.min("line").over(Window.partitionBy("part", "key"))))
-    left = members.join(near, F.col("line.n") == near["n"], "left_anti")
-    return near.union(verified(left.join(members.withColumnRenamed("line", "other"), ["part", "key"]).where(alike)))
+    # Most lines with a near one are near the earliest that looks alike, which spares large groups all other pairs.
+    pairs = kept(members.repartition("part").sortWithinPartitions("part", "key", "first").select("part", "key", "n", "words", *bits)
+                 .mapInArrow(_earliest_alike, "n long, b_n long, most long").select("n", "b_n", F.col("most").cast("int")).distinct())
+    near = verified(pairs)
+    left = members.join(pairs.select("n").distinct().join(near, "n", "left_anti"), "n", "left_semi")
+    left, other = (m.select("part", "key", F.struct("first", "n", "words", *bits).alias(name)) for m, name in ((left, "line"), (members, "other")))
+    most = F.floor(F.greatest("line.words", "other.words") / NEAR).cast("int")
+    alike = (F.col("other.first") < F.col("line.first")) & (F.abs(F.col("line.words") - F.col("other.words")) <= most) & (
+        sum(F.bit_count(F.col(f"line.{b}").bitwiseXOR(F.col(f"other.{b}"))) for b in bits) <= 2 * most)
+    rest = left.join(other, ["part", "key"]).where(alike).select("line.n", F.col("other.n").alias("b_n"), most.alias("most"))
+    return near.union(verified(kept(rest.distinct().join(pairs, ["n", "b_n"], "left_anti"))))
 
 
 def with_repeated_lines(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
