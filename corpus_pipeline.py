@@ -13,10 +13,15 @@ from retentio.llm import jaccard_join, language_id, line_dedup, mixing, packing
 from retentio.llm.tables import documents, written
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less those with an id in ``ids``, which are written first: a short list then goes to the texts, not they to it."""
+    return docs.join(written(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leaves out documents without a letter and those that fit no language of the table."""
     found = language_id.identify(docs, language_id.train(docs))
-    return docs.join(found.where("rejected").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where("rejected"))
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,13 +36,13 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates."""
     groups = jaccard_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Takes documents at the rates that bring domains to their target shares."""
     rates = mixing.mixed_rates(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return docs.join(rates.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, rates.where("not kept"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -32,3 +32,10 @@ def test_copies_of_short_lines_leave_no_blank_documents(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(rows)], "doc_id long, text string, n_chars long")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()}
     assert got == {0: rows[0], 2: "new"}
+
+
+def test_a_short_list_of_rejected_documents_leaves_the_texts_in_place(spark):
+    docs = written(spark.range(40).selectExpr("id as doc_id", "if(id = 7, '12 34', concat('some words of text ', id)) as text", "'aa' as lang"))
+    left = corpus_pipeline.known_languages(spark, docs, "")
+    assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    assert left.where("doc_id = 7").count() == 0
