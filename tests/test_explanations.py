@@ -167,3 +167,19 @@ def test_trees_split_where_the_squared_error_falls_most():
     tree, leaf = learners.grow(bins, -y, np.ones(6), np.ones(6), depth=1, min_leaf=1)
     assert (tree["feature"][0], edges[0][tree["cut"][0]]) == (0, 3.5)
     assert tree["value"].tolist() == [0.5, 0.0, 1.0] and leaf.tolist() == [1, 1, 1, 2, 2, 2]
+
+
+def test_below_the_root_a_boosted_tree_adds_up_only_the_smaller_children(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, sums = np.round(rng.normal(size=(400, 3)), 1), learners.split_sums
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=400) / 5 > 0).astype(float)
+    added = []
+    monkeypatch.setattr(learners, "split_sums", lambda bins, columns, values, rows, node: added.append(len(rows)) or sums(
+        bins, columns, values, rows, node))
+    bins, edges = learners.binned(x, 400)
+    tree, leaf = learners.grow(bins, 0.3 - y, np.full(400, 0.21), np.ones(400), depth=4, min_leaf=5)
+    assert added[0] == 400 and len(added) == 4 and max(added[1:]) <= 200
+    for node in np.unique(leaf):  # the values are those of the rows in each leaf, whichever way they were added up
+        rows = leaf == node
+        assert tree["value"][node] == pytest.approx((y[rows] - 0.3).sum() / (0.21 * rows.sum()))
+        assert rows.sum() >= 5
