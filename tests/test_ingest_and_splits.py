@@ -79,3 +79,18 @@ def test_rows_of_picked_keys_keep_every_copy(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 3)] * 50, "id string, n int")
     found = ingest.rows_of(rows, spark.createDataFrame([("a",), ("c",)], "id string"), ["id"])
     assert sorted((r["id"], r["n"]) for r in found.collect()) == [("a", 1)] * 100 + [("a", 2)] * 50
+
+
+def test_a_null_or_a_signed_zero_tells_versions_apart_only_if_values_differ(spark):
+    rows = [("a", 0.0, "x"), ("a", -0.0, "x"), ("b", 1.0, None), ("b", 1.0, "x"), ("c", None, "x"), ("c", 2.0, None),
+            ("d", None, None), ("d", None, None), ("e", 1.0, "x"), ("e", 1.0, "x"), ("e", 2.0, "x"), (None, 3.0, "y")]
+    clean, conflicting, counts = ingest.collapse_versions(spark.createDataFrame(rows, "id string, n double, t string"), ["id"])
+    assert {(r["id"], str(r["n"]), r["t"]) for r in clean.collect()} == {("a", "0.0", "x"), ("d", "None", None), (None, "3.0", "y")}
+    assert sorted(r["id"] for r in conflicting.collect()) == ["b", "b", "c", "c", "e", "e", "e"]
+    assert counts.first().asDict() == {"total_rows": 12, "distinct_rows": 9, "distinct_keys": 6}
+
+
+def test_versions_are_told_apart_with_one_shuffle_of_the_rows(spark):
+    clean = ingest.ingest_price(_prices(spark)).clean
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
