@@ -7,6 +7,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.modeling import prep
 from retentio.operators import metrics, scoring, splits
@@ -106,6 +107,8 @@ def test_preparation_learns_from_training_rows_only(spark):
     scaled = {r["id"]: r["scaled_value"] for r in prep.standard_scale_long(imputed, train.select("id")).collect()}
     seen = [1.0, 4.0, 2.0, 10.0, 3.0]
     assert scaled == pytest.approx({i: (v - 4.0) / statistics.pstdev(seen) for i, (v, _) in got.items()})
+    marked = prep.median_impute_long(table.join(train.select("id", F.lit(True).alias("seen")), "id", "left"), train, ["v"], keep=["seen"])
+    assert {r["id"]: r["scaled_value"] for r in prep.standard_scale_long(marked, F.col("seen")).collect()} == pytest.approx(scaled)
     marks = {(r["id"], r["category"]): r["indicator"] for r in prep.one_hot_long(table, train, ["c"]).collect()}
     assert len(marks) == 21 and {k for k, v in marks.items() if v == 1.0} == {
         ("a", "x"), ("b", "MISSING"), ("c", "y"), ("d", "x"), ("e", "x"), ("g", "y")}
