@@ -183,3 +183,20 @@ def test_below_the_root_a_boosted_tree_adds_up_only_the_smaller_children(monkeyp
         rows = leaf == node
         assert tree["value"][node] == pytest.approx((y[rows] - 0.3).sum() / (0.21 * rows.sum()))
         assert rows.sum() >= 5
+
+
+def test_columns_of_two_bins_added_up_together_give_the_same_trees():
+    rng = np.random.default_rng(8)
+    group = rng.integers(0, 40, 900)
+    x = np.column_stack([rng.normal(size=(900, 2)), group[:, None] == np.arange(40), rng.random((900, 12)) < 0.3]).astype(float)
+    y = ((x[:, 0] > 0) ^ (group % 3 == 0) ^ (rng.random(900) < 0.1)).astype(float)
+    bins, _ = learners.binned(x, 900)
+    flags = learners.bundled(bins)
+    assert sorted(np.concatenate([f.columns for f in flags])) == list(range(2, 54)) and 1 < len(flags) < 10
+    some = np.arange(0, 54, 2)
+    for own in ({"some": some}, {"columns_per_split": 30, "marks": True}):
+        trees = [learners.grow(bins, -y, np.ones(900), np.ones(900), 6, 2, rng=np.random.default_rng(1), flags=f, **own)[0]
+                 for f in ((), flags)]
+        assert len(trees[0]["feature"]) > 20
+        for name, values in trees[0].items():
+            assert values.tolist() == trees[1][name].tolist()
