@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.tables import bounded_sample, written
+from retentio.llm.tables import tree_summed, written
 
 #: Kind, pattern, the group whose length counts, and how long it must be. Only ASCII letters match in either case.
 PATTERNS = [
@@ -35,7 +35,7 @@ _CANDIDATE, _DIGIT, _LETTER = re.compile(r"[A-Za-z0-9+/_.=-]{8,}"), re.compile(r
 BEFORE, AFTER = 32, 16  #: characters around a candidate that the network reads
 WIDTH, FILTERS, CODES = 5, 24, 1 + 3 * 129
 PIECE = 128  #: characters read at a time, so that a very long candidate needs no more memory
-TRAINED_ROWS = 10_000  #: most confirmed and most other candidates used to train
+PART_CHARS = 1 << 20  #: characters of candidates and of what stands around them that one task trains on
 RECALL = 0.95  #: share of confirmed candidates that the network must find again
 
 _SPAN = "struct<kind:string, start:int, end:int>"
@@ -127,41 +127,52 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.scores(rows) + self.scale[1], -30, 30)))
 
 
-def _fitted(rows: list[np.ndarray], y: np.ndarray, epochs: int, seed: int) -> Network:
-    """Trains on ``rows``; each epoch leaves out what stands around another half of the candidates.
+def _parts(flat: np.ndarray) -> list[np.ndarray]:
+    """Views of a network's numbers: its filters, offsets and weights."""
+    return [flat[:-2 * FILTERS - 1].reshape(WIDTH, CODES, FILTERS), flat[-2 * FILTERS - 1:-FILTERS - 1], flat[-FILTERS - 1:]]
 
-    Of a row longer than a piece, each epoch reads another piece.
+
+def _untrained(seed: int) -> np.ndarray:
+    """The numbers of a new network, and the mean of their slopes and of these squared, in a row each."""
+    rng, state = np.random.default_rng(seed), np.zeros((3, WIDTH * CODES * FILTERS + 2 * FILTERS + 1))
+    filters, _, weights = _parts(state[0])
+    filters[:], weights[:-1] = rng.normal(0, 0.1, filters.shape), rng.normal(0, 0.3, FILTERS)
+    return state
+
+
+def _after_epoch(state: np.ndarray, rows: list[np.ndarray], y: np.ndarray, share: float, epoch: int, seed: int) -> np.ndarray:
+    """The ``state`` of a network after it read ``rows`` once, half of them without what stands around the candidate.
+
+    ``share`` of all candidates are confirmed; both sorts weigh the same. Of a row longer than
+    a piece, each epoch reads another piece.
     """
-    rng = np.random.default_rng(seed)
-    parts = [rng.normal(0, 0.1, (WIDTH, CODES, FILTERS)), np.zeros(FILTERS), np.append(rng.normal(0, 0.3, FILTERS), 0.0)]
-    first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    share, step = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)), 0
-    for _ in range(epochs):
-        for pick in np.array_split(rng.permutation(len(rows)), len(rows) // 64 + 1):
-            begin = [int(rng.integers(0, max(1, len(rows[i]) - PIECE + 1))) for i in pick]
-            codes, _ = _pieces([(_bare(rows[i]) if rng.random() < 0.5 else rows[i])[b:b + PIECE] for i, b in zip(pick, begin, strict=True)])
-            high, where = Network(*parts).answers(codes)
-            high = np.maximum(high, 0)
-            miss = share[pick] * (1 / (1 + np.exp(-np.clip(high @ parts[2][:-1] + parts[2][-1], -30, 30))) - y[pick]) / len(pick)
-            back = miss[:, None] * parts[2][:-1] * (high > 0)
-            slopes = [np.zeros_like(parts[0]), back.sum(axis=0), np.append(miss @ high, miss.sum())]
-            for k in range(WIDTH):
-                np.add.at(slopes[0][k], (np.take_along_axis(codes, where + k, axis=1), np.arange(FILTERS)), back)
-            step += 1
-            for p, s, a, b in zip(parts, slopes, first, second, strict=True):
-                a += 0.1 * (s - a)
-                b += 0.001 * (s * s - b)
-                p -= 0.01 * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
-    return Network(*parts)
-
-
-def _calibrated(scores: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn scores into log odds; the offsets to 0 and 1 keep both finite."""
-    yes, no = y.sum(), (1 - y).sum()
+    rng, state = np.random.default_rng([seed, epoch]), state.copy()
+    parts, first, second = map(_parts, state)
+    weight, batches = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)), len(rows) // 64 + 1
+    for step, pick in enumerate(np.array_split(rng.permutation(len(rows)), batches), start=1 + epoch * batches):
+        begin = [int(rng.integers(0, max(1, len(rows[i]) - PIECE + 1))) for i in pick]
+        codes, _ = _pieces([(_bare(rows[i]) if rng.random() < 0.5 else rows[i])[b:b + PIECE] for i, b in zip(pick, begin, strict=True)])
+        high, where = Network(*parts).answers(codes)
+        high = np.maximum(high, 0)
+        miss = weight[pick] * (1 / (1 + np.exp(-np.clip(high @ parts[2][:-1] + parts[2][-1], -30, 30))) - y[pick]) / len(pick)
+        back = miss[:, None] * parts[2][:-1] * (high > 0)
+        slopes = [np.zeros_like(parts[0]), back.sum(axis=0), np.append(miss @ high, miss.sum())]
+        for k in range(WIDTH):
+            np.add.at(slopes[0][k], (np.take_along_axis(codes, where + k, axis=1), np.arange(FILTERS)), back)
+        for p, s, a, b in zip(parts, slopes, first, second, strict=True):
+            a += 0.1 * (s - a)
+            b += 0.001 * (s * s - b)
+            p -= 0.01 * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
+    return state
+
+
+def _calibrated(scores: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn scores, each met ``n`` times, into log odds; the offsets to 0 and 1 keep both finite."""
+    yes, no = n @ y, n @ (1 - y)
     goal, x, at = np.where(y == 1, (yes + 1) / (yes + 2), 1 / (no + 2)), np.stack([scores, np.ones(len(y))], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        at += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (goal - p))
+        at += np.linalg.solve((x * (n * p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (n * (goal - p)))
     return float(at[0]), float(at[1])
 
 
@@ -170,30 +181,80 @@ def _half(value: str) -> int:
     return zlib.crc32(value.encode()) % 2
 
 
+def _dealt(found: DataFrame) -> tuple[DataFrame, dict[tuple[int, bool], int]]:
+    """All candidates of ``found``, dealt into lists that a task can hold, and how many there are by half and sort.
+
+    Rows ``(half, part, candidates)``; a part has about ``PART_CHARS`` characters.
+    """
+    rows = found.select("id", F.explode("candidates").alias("c")).select("id", "c.*", F.expr("c.end - c.start").alias("size"))
+    rows = rows.withColumn("half", (F.crc32(F.substring("context", F.col("at") + 1, F.col("size"))) % 2).cast("int"))
+    sums = rows.groupBy("half", "confirmed").agg(F.count("*").alias("n"), F.sum(F.length("context")).alias("chars")).collect()
+    parts = 1 + sum(r["chars"] for r in sums) // (2 * PART_CHARS)
+    lists = (rows.withColumn("part", F.pmod(F.xxhash64("id", "start", "context"), F.lit(parts))).repartition(2 * parts, "half", "part")
+             .groupBy("half", "part").agg(F.sort_array(F.collect_list(F.struct("context", "at", "size", "confirmed"))).alias("candidates")))
+    return written(lists), {(r["half"], r["confirmed"]): r["n"] for r in sums}
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray]]:
+    """Half and number of each part, with the codes of its candidates and whether they are confirmed."""
+    for batch in batches:
+        for half, part, rows in zip(*batch.columns, strict=True):
+            rows = rows.as_py()
+            yield half.as_py(), part.as_py(), [_codes(r["context"], r["at"], r["size"]) for r in rows], np.array([r["confirmed"] for r in rows], dtype=float)
+
+
+def held_scores(parts: DataFrame, networks: list[Network]) -> DataFrame:
+    """Rows ``(half, score, confirmed, n)``: how often the networks give each score, rounded down to hundredths.
+
+    Each candidate is judged by the network that was trained without it, confirmed ones
+    without what announces them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for half, _, rows, y in _read_parts(batches):
+            scores = networks[half].scores([_bare(r) if c else r for r, c in zip(rows, y, strict=True)])
+            (score, confirmed), n = np.unique([np.floor(np.clip(scores, -300, 300) * 100), y], axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(n), half, dtype=np.int32), score / 100, confirmed, n)],
+                                             names=["half", "score", "confirmed", "n"])
+
+    return parts.mapInArrow(run, "half int, score double, confirmed double, n long").groupBy("half", "score", "confirmed").agg(F.sum("n").alias("n"))
+
+
 def train(found: DataFrame, epochs: int = 12, seed: int = 5) -> list[Network] | None:
-    """Fits two networks on the candidates of ``found``, a result of ``pattern_findings``.
+    """Fits two networks on all candidates of ``found``, a result of ``pattern_findings``.
 
     Each is trained on one half of the candidates and calibrated on the other, which it
-    judges later; about ``TRAINED_ROWS`` candidates of each sort are used. To report a
-    candidate, a network must be as sure as it is of the surest ``RECALL`` of the confirmed
-    ones, read without what announces them, and at least half sure. None if one half has
-    fewer than ten confirmed candidates, or fewer than ten others.
+    judges later. In an epoch every part of the candidates trains a copy of the network, and
+    the next epoch starts from the mean of these copies. To report a candidate, a network must
+    be as sure as it is of the surest ``RECALL`` of the confirmed ones, read without what
+    announces them, and at least half sure. None if one half has fewer than ten confirmed
+    candidates, or fewer than ten others.
     """
-    rows = found.select("id", F.explode("candidates").alias("c")).select("c.*", F.struct("id", "c.start").alias("place"))
-    rows = bounded_sample(rows, "place", "confirmed", TRAINED_ROWS).toPandas().sort_values(["context", "at"])
-    y, size = rows["confirmed"].to_numpy(dtype=float), rows["end"] - rows["start"]
-    half = np.array([_half(c[a:a + n]) for c, a, n in zip(rows["context"], rows["at"], size, strict=True)])
-    if min(((half == h) & (y == label)).sum() for h in (0, 1) for label in (0, 1)) < 10:
+    parts, counts = _dealt(found)
+    if min(counts.get((half, confirmed), 0) for half in (0, 1) for confirmed in (False, True)) < 10:
         return None
-    codes = [_codes(c, a, n) for c, a, n in zip(rows["context"], rows["at"], size, strict=True)]
-    networks = []
-    for h in (0, 1):
-        net = _fitted([codes[i] for i in np.flatnonzero(half != h)], y[half != h], epochs, seed)
-        held = [_bare(codes[i]) if y[i] else codes[i] for i in np.flatnonzero(half == h)]
-        net.scale = _calibrated(net.scores(held), y[half == h])
-        sure = np.sort(net.chances(held)[y[half == h] == 1])[::-1]
-        net.least = max(0.5, float(sure[int(np.ceil(RECALL * len(sure))) - 1]))
-        networks.append(net)
+    share = [counts[half, True] / (counts[half, True] + counts[half, False]) for half in (0, 1)]
+    states = np.stack([_untrained(seed)] * 2)
+
+    def epoch_of(epoch: int, states: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for half, part, rows, y in _read_parts(batches):
+                total = np.zeros((2, states[0].size + 1))
+                total[1 - half] = len(rows) * np.append(_after_epoch(states[1 - half], rows, y, share[half], epoch, seed + part), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+        return run
+
+    for epoch in range(epochs):
+        total = tree_summed(parts.mapInArrow(epoch_of(epoch, states), "total binary"), np.zeros((2, states[0].size + 1)))
+        states = (total[:, :-1] / total[:, -1:]).reshape(states.shape)
+    networks = [Network(*_parts(state[0])) for state in states]
+    held = held_scores(parts, networks).toPandas().sort_values(["score", "confirmed"])
+    for half, net in enumerate(networks):
+        score, y, n = held.loc[held["half"] == half, ["score", "confirmed", "n"]].to_numpy(dtype=float).T
+        net.scale = _calibrated(score, y, n)
+        sure = 1 / (1 + np.exp(-np.clip(net.scale[0] * score[y == 1] + net.scale[1], -30, 30)))
+        order = np.argsort(-sure)
+        found_again = np.cumsum(n[y == 1][order])
+        net.least = max(0.5, float(sure[order][np.searchsorted(found_again, np.ceil(RECALL * found_again[-1]))]))
     return networks
 
 

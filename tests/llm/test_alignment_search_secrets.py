@@ -150,6 +150,25 @@ def test_the_network_finds_credentials_that_no_pattern_knows(spark):
     assert sorted(len(r["spans"]) for r in got if r["doc_id"] == 3000) == [0, 2]  # an assignment, and its value in hexadecimal
 
 
+def test_the_network_learns_from_every_candidate(spark, monkeypatch):
+    """All credentials here are made up for the test; they fill several tasks."""
+    monkeypatch.setattr(secret_scan, "PART_CHARS", 5_000)
+    rng = random.Random(6)
+
+    def key():
+        return "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789", k=35)) + "7"
+
+    told = [(i, f"{sentence(rng, 5)} secret = '{key()}' {sentence(rng, 5)}") for i in range(300)]
+    clean = [(1000 + i, f"{sentence(rng, 5)} {sentence(rng, 1)}.{i}.mail{i % 9}.example.com") for i in range(200)]
+    found = secret_scan.pattern_findings(table(spark, told + clean))
+    parts, counts = secret_scan._dealt(found)
+    assert parts.groupBy("half").count().where("count > 1").count() == 2
+    assert sum(n for (_, confirmed), n in counts.items() if confirmed) == 300
+    held = secret_scan.held_scores(parts, secret_scan.train(found)).toPandas()
+    assert held.groupby("confirmed")["n"].sum().to_dict() == {0.0: 200, 1.0: 300}
+    assert held.loc[held["confirmed"] == 1, "score"].median() > held.loc[held["confirmed"] == 0, "score"].max()
+
+
 def test_empty_tables(spark):
     docs = table(spark, [(1, "one text")])
     none, item = docs.where(F.lit(False)), spark.createDataFrame([(1, "one")], "item_id long, text string")
