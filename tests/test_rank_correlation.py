@@ -7,6 +7,7 @@ import random
 import pytest
 
 from retentio.operators import profile
+from retentio.operators.ordering import with_counts_below
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,19 @@ def test_pairs_with_nulls_in_different_rows(spark):
         expected = both_known(known, row["feature_a"], row["feature_b"])
         assert row["rho"] == pytest.approx(expected), row
         assert row["high"] == (abs(expected) >= 0.5)
+
+
+def test_pairs_without_nulls(spark):
+    rng = random.Random(2)
+    table = spark.createDataFrame([(rng.randint(0, 4), rng.random()) for _ in range(100)], "ties int, spread double")
+    known = table.toPandas()
+    assert profile.spearman_pairs(table).first()["rho"] == pytest.approx(both_known(known, "ties", "spread"))
+
+
+def test_one_sorted_pass_adds_up_several_counts(spark):
+    rows = spark.createDataFrame([(i, "a", float(i % 3)) for i in range(9)], "id int, group string, value double")
+    counts = spark.createDataFrame([("a", 0.0, 3, 1), ("a", 1.0, 3, 0), ("a", 2.0, 3, 2)], "group string, value double, every long, some long")
+    found = with_counts_below(rows, counts, ["group"], "value", ["every", "some"], spread="id").collect()
+    assert len(found) == 9
+    told = {r["value"]: (r["at_or_below_every"], r["equal_every"], r["at_or_below_some"], r["equal_some"]) for r in found}
+    assert told == {0.0: (3, 3, 1, 1), 1.0: (6, 3, 1, 0), 2.0: (9, 3, 3, 2)}
